@@ -1,0 +1,22 @@
+"""Partitioning helpers for CPU-heavy, row-local operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_narrow_input(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input that has fewer splits than the session has cores.
+
+    Work that is expensive per row but needs no key (framing whole capture
+    bodies, for example) can only run as wide as its input splits. A small input
+    stored as one unsplittable file would otherwise run in a single task. Large
+    inputs already have at least as many splits as cores and pass through
+    unchanged, so no shuffle is added where the data is big.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
