@@ -3,13 +3,23 @@
 The file has the same sections a deployment keeps next to the jobs:
 
     topic:
-      name: changes.recent
-      producer:          # passed to the topic writer as kafka.<name with dots>
+      name: changes.recent     # or path: a folder standing in for the topic
+      options:                 # reader and writer options, e.g. kafka.bootstrap.servers
+        kafka.bootstrap.servers: broker-1:9098
+      producer:                # passed to the topic writer as kafka.<name with dots>
         acks: all
         linger_ms: 5
         batch_size: 65536
+    tables:                    # each a catalog name or a path, with a format
+      raw: {name: lake.changes.recent_changes_stream, format: iceberg}
+      batch: {name: lake.changes.recent_changes_batch, format: iceberg}
+      summary: {path: s3a://bucket/summary/hourly_edits, format: parquet}
     stream:
       trigger_interval: 60 seconds
+      checkpoint_root: s3a://bucket/checkpoints
+    folders:
+      landing: s3a://bucket/landing/recentchange   # landed JSON files
+      captures: s3a://bucket/captures               # captured feed files
 
 Producer names use underscores in the file and dots on the wire, so
 `linger_ms` becomes the writer option `kafka.linger.ms`.
@@ -29,6 +39,8 @@ DEFAULT_SETTINGS: dict[str, Any] = {
         "producer": {"acks": "all", "linger_ms": 5, "batch_size": 65536},
     },
     "stream": {"trigger_interval": "60 seconds"},
+    "tables": {},
+    "folders": {},
 }
 
 
