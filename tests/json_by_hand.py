@@ -17,16 +17,27 @@ class _Number:
         self.integral = integral
 
 
+def _compact(value) -> str:
+    """Compact JSON text of a parsed value, numbers as they were written."""
+    if value is None:
+        return "null"
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, _Number):
+        return value.text
+    if isinstance(value, str):
+        return json.dumps(value, ensure_ascii=False)
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{_compact(v)}" for k, v in value.items()) + "}"
+    return "[" + ",".join(_compact(v) for v in value) + "]"
+
+
 def _text(value):
     if value is None:
         return None
     if isinstance(value, str):
         return value
-    if isinstance(value, _Number):
-        return value.text
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return _compact(value)
 
 
 def _integer(value, bits: int):
