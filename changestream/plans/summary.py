@@ -12,6 +12,13 @@ just closed, without rewriting the rest.
 * `refresh_hour` replaces one hour's rows inside its day's partition.
 
 Each of these is idempotent: a rerun over the same raw rows changes nothing.
+The rebuild and the day refresh recompute everything they write from the raw
+table, so a rerun after a failed run is always right. The hour refresh also
+keeps the day's other rows, which only the summary holds; it therefore writes
+the new day to a staging copy first (at a fixed place per table and day in the
+shared checkpoint folder), replaces the partition from that copy, and then
+empties it. A run that finds a non-empty copy finishes that replacement first,
+so a job that died half-way through an overwrite loses nothing.
 
 A refresh only needs raw rows whose event time can fall on the period. Event-time
 text with an offset is at most 18 hours from UTC, so its own date is within one
@@ -23,14 +30,17 @@ is appended in arrival order, so its row groups are roughly time-ordered).
 from __future__ import annotations
 
 import datetime as dt
+import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changestream.functions.event_time import utc_date
 from changestream.operators.activity import hourly_edit_counts
-from changestream.schema import STORED_SUMMARY_SCHEMA, SUMMARY_COLUMNS, SUMMARY_PARTITION_COLUMN
+from changestream.schema import STORED_SUMMARY_SCHEMA, SUMMARY_COLUMNS, SUMMARY_PARTITION_COLUMN, SUMMARY_SCHEMA
 from changestream.sources.tables import Table
+from changestream.workspace import shared_root
 
 _ONE_DAY = dt.timedelta(days=1)
 
@@ -124,16 +134,41 @@ def refresh_hour(spark: SparkSession, raw: Table, summary: Table, hour: dt.datet
         summary_rows.writeTo(summary.name).overwrite(F.col("event_hour") == start)
         return read_summary(spark, summary)
 
+    staging = _staging_for(spark, summary, day)
+    _finish_pending(spark, summary, day, staging)
     current_day = (
         _read_stored(spark, summary)
         .where(F.col(SUMMARY_PARTITION_COLUMN) == _day_literal(day))
         .select(*SUMMARY_COLUMNS)
     )
     others = current_day.where(~F.col("event_hour").eqNullSafe(start))
-    # The new day is computed from the partition it replaces: cut the lineage
-    # into the shared checkpoint folder before overwriting that partition.
-    new_day = others.unionByName(fresh).coalesce(1).checkpoint(eager=True)
+    # The new day depends on the partition it replaces, so it is written out in
+    # full before that partition is touched; this also cuts the lineage.
+    staging.replace(others.unionByName(fresh).coalesce(1))
+    _replace_day_from(spark, summary, day, staging)
+    return read_summary(spark, summary)
+
+
+def _staging_for(spark: SparkSession, summary: Table, day: dt.date) -> Table:
+    """The fixed staging place of one day of one folder summary table."""
+    table_key = re.sub(r"[^A-Za-z0-9]+", "_", summary.path).strip("_")
+    return Table(path=f"{shared_root(spark)}/changestream-staging/{table_key}/{SUMMARY_PARTITION_COLUMN}={day.isoformat()}")
+
+
+def _finish_pending(spark: SparkSession, summary: Table, day: dt.date, staging: Table) -> None:
+    """Completes a staged day replacement, if one is pending, and empties the staging copy."""
+    try:
+        pending = staging.read(spark, schema=SUMMARY_SCHEMA)
+    except AnalysisException:
+        return  # nothing was ever staged for this day
+    if not pending.isEmpty():
+        _replace_day_from(spark, summary, day, staging)
+
+
+def _replace_day_from(spark: SparkSession, summary: Table, day: dt.date, staging: Table) -> None:
+    """Replaces the day's partition with the staged rows (even none), then empties the copy."""
+    staged = staging.read(spark, schema=SUMMARY_SCHEMA)
     summary.replace_partition(
-        new_day, SUMMARY_PARTITION_COLUMN, day.isoformat(), F.col(SUMMARY_PARTITION_COLUMN) == _day_literal(day)
+        staged, SUMMARY_PARTITION_COLUMN, day.isoformat(), F.col(SUMMARY_PARTITION_COLUMN) == _day_literal(day)
     )
-    return read_summary(spark, summary)
+    staging.replace(spark.createDataFrame([], SUMMARY_SCHEMA))

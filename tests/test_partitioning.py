@@ -1,0 +1,18 @@
+from changestream.operators.partitioning import spread_narrow_input
+
+
+def test_a_one_split_input_is_spread_over_the_cores(spark):
+    narrow = spark.range(1000).coalesce(1)
+    spread = spread_narrow_input(narrow)
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+
+
+def test_a_wide_input_is_left_alone(spark):
+    wide = spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread_narrow_input(wide) is wide
+
+
+def test_a_stream_is_left_alone(spark):
+    stream = spark.readStream.format("rate").load()
+    assert spread_narrow_input(stream) is stream

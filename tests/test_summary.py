@@ -127,3 +127,28 @@ def test_stored_summary_is_partitioned_by_utc_date(spark, tables):
     assert sorted(rows(read_summary(spark, summary)), key=str) == sorted(
         [(dt.datetime(2030, 3, 4, 23), "a", 1), (None, "b", 2)], key=str
     )
+
+
+def test_hour_refresh_finishes_a_replacement_cut_short(spark, tables):
+    from changestream.plans.summary import _staging_for
+
+    raw, summary = tables
+    hour = dt.datetime(2030, 3, 4, 8, tzinfo=UTC)
+    keep = (dt.datetime(2030, 3, 4, 9, tzinfo=UTC), "keep", 2)
+    replace_summary(_summary_rows(spark, [(hour, "old", 4), keep]), summary)
+    raw.append(_changes(spark, [("2030-03-04T08:10:00Z", "a", "edit")]))
+    # A run that staged the new day and then died after emptying the partition.
+    staging = _staging_for(spark, summary, hour.date())
+    staging.replace(_summary_rows(spark, [(hour, "a", 1), keep]))
+    summary.replace_partition(_summary_rows(spark, []), "event_date", "2030-03-04", None)
+    got = Counter(rows(refresh_hour(spark, raw, summary, hour)))
+    assert got == Counter({(dt.datetime(2030, 3, 4, 8), "a", 1): 1, (dt.datetime(2030, 3, 4, 9), "keep", 2): 1})
+    assert staging.read(spark).count() == 0
+
+
+def test_hour_refresh_can_empty_a_day(spark, tables):
+    raw, summary = tables
+    hour = dt.datetime(2030, 3, 4, 8, tzinfo=UTC)
+    replace_summary(_summary_rows(spark, [(hour, "old", 4), (None, "n", 1)]), summary)
+    raw.append(_changes(spark, [("2030-03-05T08:10:00Z", "a", "edit")]))
+    assert rows(refresh_hour(spark, raw, summary, hour)) == [(None, "n", 1)]
