@@ -59,3 +59,33 @@ def test_day_bucket_is_the_utc_date(spark, zone):
 def test_unknown_unit_is_refused():
     with pytest.raises(ValueError):
         event_bucket(F.col("dt"), "minute")
+
+
+def test_counts_are_the_same_in_a_process_with_another_zone(spark, data_root):
+    """A separate Spark process whose machine zone (and so its default session zone) is not UTC."""
+    import json
+    import os
+    import subprocess
+    import sys
+
+    from changestream.queries.activity import hourly_edits
+    from tests.helpers import rows
+
+    tables = f"{data_root}/sf0.001"
+    script = (
+        "import json, sys\n"
+        "from pyspark.sql import SparkSession\n"
+        "from changestream.queries.activity import hourly_edits\n"
+        "from tests.helpers import rows\n"
+        "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "assert spark.conf.get('spark.sql.session.timeZone') == 'Asia/Kathmandu'\n"
+        f"out = sorted(rows(hourly_edits(spark, {tables!r})), key=str)\n"
+        "print(json.dumps([[str(v) for v in r] for r in out]))\n"
+    )
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, TZ="Asia/Kathmandu", PYTHONPATH=repo)
+    done = subprocess.run([sys.executable, "-c", script], env=env, cwd=repo, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
+    other = json.loads(done.stdout.strip().splitlines()[-1])
+    here = [[str(v) for v in r] for r in sorted(rows(hourly_edits(spark, tables)), key=str)]
+    assert other == here
