@@ -1,17 +1,24 @@
 """Payload decoding: topic bytes or landed text to typed change records.
 
-The decode is one `from_json` against the fixed change schema, in Spark's default
-PERMISSIVE mode. That gives exactly the tolerance a change stream needs, without
-any Python in the hot path:
+The decode is `from_json` against the fixed change schema, in Spark's default
+PERMISSIVE mode, with strict JSON (no single quotes, no NaN or Infinity). That
+gives exactly the tolerance a change stream needs, without any Python in the
+hot path:
 
 * every input row yields exactly one output row; nothing is filtered;
-* text that is not a single JSON object (empty, `null`, an array, cut short, not
-  JSON at all) yields a row whose every column is NULL;
+* text that is not a single JSON object (empty, `null`, an array, cut short,
+  not JSON at all, or an object followed by more text) yields a row whose every
+  column is NULL;
 * unknown keys are ignored, key names are case-sensitive and a repeated key keeps
   its last value;
 * a wrongly typed or overflowing value nulls only its own column, while a number
   in a text column keeps its JSON text.
 
+`from_json` alone stops reading after the first complete value, so the text is
+read as the only element of a JSON array (`[` + text + `]`): a second document
+or trailing junk then breaks the array, or shows up as a second element, and the
+row becomes all-NULL. The array parse keeps the per-field tolerance above.
+
 Bytes are turned into text with a cast rather than `decode(..., 'UTF-8')`, which
 raises on invalid UTF-8 under ANSI mode; the cast never fails the job.
 """
@@ -24,6 +31,12 @@ from pyspark.sql import types as T
 
 from changestream.schema import CHANGE_COLUMNS, CHANGE_SCHEMA
 
+# Strict JSON: Spark's reader would otherwise accept 'single quotes' and NaN.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# White space allowed around a JSON value.
+_JSON_SPACE = " \t\n\r"
+
 
 def payload_text(payload: Column) -> Column:
     """The payload as text; binary is read as UTF-8 and text passes through."""
@@ -32,7 +45,10 @@ def payload_text(payload: Column) -> Column:
 
 def decode_payload(payload: Column) -> Column:
     """A struct column holding the change record that `payload` decodes to."""
-    return F.from_json(payload_text(payload), CHANGE_SCHEMA)
+    text = payload_text(payload)
+    as_list = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(CHANGE_SCHEMA), JSON_OPTIONS)
+    one_object = (F.size(as_list) == 1) & F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}")
+    return F.when(one_object, F.try_element_at(as_list, F.lit(1)))
 
 
 def decode_changes(df: DataFrame, column: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:

@@ -48,6 +48,10 @@ def _integer(value, bits: int):
     return None
 
 
+def _reject(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
 def decode(payload):
     """The 11-tuple a payload decodes to; None for an all-NULL row; OPEN for invalid UTF-8."""
     if payload is None:
@@ -62,7 +66,7 @@ def decode(payload):
             payload,
             parse_int=lambda s: _Number(s, True),
             parse_float=lambda s: _Number(s, False),
-            parse_constant=lambda s: _Number(s, False),
+            parse_constant=_reject,
         )
     except ValueError:
         return None

@@ -44,6 +44,14 @@ EDGE_CASES = [
     ('{"timestamp":1.5,"user":"a"}', {"user": "a"}),
     ('{"timestamp":1772413621000}', {"timestamp": 1772413621000}),
     ('{"meta":{"dt":"2026-03-02","domain":7}}', {"meta": (None, "2026-03-02", "7")}),
+    ('{"id":1} trailing', {}),
+    ('{"id":1}{"id":2}', {}),
+    ('{"id":1}\n{"id":2}', {}),
+    ('{"id":1},{"id":2}', {}),
+    ('{"id":1}]', {}),
+    ("{'id':1}", {}),
+    ('{"title":NaN}', {}),
+    (' \n {"id":1} \r\n', {"id": 1}),
 ]
 
 
