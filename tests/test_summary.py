@@ -152,3 +152,15 @@ def test_hour_refresh_can_empty_a_day(spark, tables):
     replace_summary(_summary_rows(spark, [(hour, "old", 4), (None, "n", 1)]), summary)
     raw.append(_changes(spark, [("2030-03-05T08:10:00Z", "a", "edit")]))
     assert rows(refresh_hour(spark, raw, summary, hour)) == [(None, "n", 1)]
+
+
+def test_rebuild_plan_has_two_exchanges_and_no_python(spark, data_root):
+    from changestream.operators.activity import hourly_edit_counts as counts
+    from changestream.plans.summary import _stored
+
+    raw = spark.read.parquet(f"{data_root}/sf0.01/recent_changes.parquet")
+    plan = _stored(counts(raw))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "hashpartitioning(event_date" in plan
+    assert "Python" not in plan
+    assert "ReadSchema: struct<meta:struct<dt:string,domain:string>,type:string>" in plan
