@@ -81,9 +81,11 @@ class Table:
     def replace_partition(self, df: DataFrame, column: str, value: str, condition: Column) -> None:
         """Replaces every row of one partition (`column` = `value`) with `df`.
 
-        The partition is rewritten even when `df` is empty, which clears it.
-        `df` carries the data columns only; `condition` selects the partition's
-        rows for a catalog table that supports overwrite-by-filter.
+        The partition is rewritten even when `df` is empty, which clears it. For a
+        folder, `df` carries the data columns only and the partition's folder is
+        overwritten. For a catalog table, `df` carries the partition column too,
+        and the rows matching `condition` are replaced by overwrite-by-filter,
+        which the table's format must support.
         """
         if self.name:
             df.writeTo(self.name).overwrite(condition)
