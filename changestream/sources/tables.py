@@ -5,10 +5,10 @@ A `Table` is either a catalog table (`name`, written with `saveAsTable`,
 engine's jobs only ever append to a table, replace it whole, or replace the
 rows of one partition, so that is all this module offers.
 
-Folder tables in Parquet are what the tests exercise. Catalog tables of a
-transactional format (for example Iceberg) take the same calls; they need that
-format's jars on the classpath, which this environment lacks, so that branch is
-untested here.
+The tests exercise folder tables and session-catalog tables in Parquet.
+Replacing one partition of a catalog table uses overwrite-by-filter, which needs
+a transactional format such as Iceberg; its jars are not on this classpath, so
+that one branch is untested here.
 """
 
 from __future__ import annotations
