@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from changestream.operators.feed import capture_frames, message_payloads
 from changestream.sources.files import read_captures
 from changestream.sources.topic import Topic
+from changestream.streaming.ingest import check_sink_and_checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +36,7 @@ def start_relay_stream(
     """Starts relaying message payloads of newly arrived capture files to `topic`."""
     if not capture_folder or not checkpoint:
         raise ValueError("relay cannot start without a capture folder and a checkpoint")
+    check_sink_and_checkpoint(spark, topic.path, checkpoint)
     captures = read_captures(spark, capture_folder, streaming=True)
     frames = capture_frames(captures, keep=("source",))
     payloads = message_payloads(frames, keep=())
