@@ -17,7 +17,9 @@ hot path:
 `from_json` alone stops reading after the first complete value, so the text is
 read as the only element of a JSON array (`[` + text + `]`): a second document
 or trailing junk then breaks the array, or shows up as a second element, and the
-row becomes all-NULL. The array parse keeps the per-field tolerance above.
+row becomes all-NULL. The array parse keeps the per-field tolerance above. The
+array is parsed once and folded to its single element inside one expression,
+so neither the projection nor a filter pushed below it parses a payload twice.
 
 Bytes are turned into text with a cast rather than `decode(..., 'UTF-8')`, which
 raises on invalid UTF-8 under ANSI mode; the cast never fails the job.
@@ -43,12 +45,26 @@ def payload_text(payload: Column) -> Column:
     return payload.cast(T.StringType())
 
 
+def _only_element(records: Column) -> Column:
+    """The single element of an array, or NULL when it holds none or several."""
+    start = F.struct(F.lit(0).alias("n"), F.lit(None).cast(CHANGE_SCHEMA).alias("only"))
+    return F.aggregate(
+        records,
+        start,
+        lambda acc, record: F.struct(
+            (acc["n"] + 1).alias("n"),
+            F.when(acc["n"] == 0, record).otherwise(acc["only"]).alias("only"),
+        ),
+        lambda acc: F.when(acc["n"] == 1, acc["only"]),
+    )
+
+
 def decode_payload(payload: Column) -> Column:
     """A struct column holding the change record that `payload` decodes to."""
     text = payload_text(payload)
-    as_list = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(CHANGE_SCHEMA), JSON_OPTIONS)
-    one_object = (F.size(as_list) == 1) & F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}")
-    return F.when(one_object, F.try_element_at(as_list, F.lit(1)))
+    records = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(CHANGE_SCHEMA), JSON_OPTIONS)
+    ends_an_object = F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}")
+    return F.when(ends_an_object, _only_element(records))
 
 
 def decode_changes(df: DataFrame, column: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:

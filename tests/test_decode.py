@@ -102,3 +102,12 @@ def test_decode_plan_has_no_shuffle_and_no_python(spark, data_root):
     plan = decode_changes(topic)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+    assert plan.count("from_json") == 1
+
+
+def test_a_filter_on_decoded_columns_parses_each_payload_once(spark, data_root):
+    topic = spark.read.parquet(f"{data_root}/sf0.01/topic_records.parquet")
+    edits = decode_changes(topic).where(F.col("type") == "edit").select("id")
+    plan = edits._jdf.queryExecution().executedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert all(line.count("from_json") <= 1 for line in filters)
