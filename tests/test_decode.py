@@ -111,3 +111,17 @@ def test_a_filter_on_decoded_columns_parses_each_payload_once(spark, data_root):
     plan = edits._jdf.queryExecution().executedPlan().toString()
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert all(line.count("from_json") <= 1 for line in filters)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_landed_lines_decode_like_a_decode_by_hand(spark, data_root, scale):
+    from changestream.queries.decode import decoded_landed_lines
+
+    got = decoded_landed_lines(spark, f"{data_root}/{scale}").collect()
+    landed = spark.read.parquet(f"{data_root}/{scale}/landed_json.parquet")
+    # Rows with the same path and line number are copies, so one line per key.
+    lines = {(r.path, r.line_no): r.line for r in landed.collect()}
+    assert len(got) == landed.count()
+    for row in got:
+        expected = json_by_hand.decode(lines[(row["path"], row["line_no"])])
+        assert json_by_hand.as_tuple([row[c] for c in CHANGE_COLUMNS]) == expected
