@@ -45,9 +45,8 @@ def start_relay_stream(
 
 def run_relay_stream(spark: SparkSession, capture_folder: str, topic: Topic, checkpoint: str, **kwargs) -> None:
     """Runs the relay stream until stopped; a failure is logged and raised again."""
-    query = start_relay_stream(spark, capture_folder, topic, checkpoint, **kwargs)
     try:
-        query.awaitTermination()
+        start_relay_stream(spark, capture_folder, topic, checkpoint, **kwargs).awaitTermination()
     except Exception:
         log.exception("feed relay into %s failed", topic.name or topic.path)
         raise
