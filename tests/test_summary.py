@@ -164,3 +164,13 @@ def test_rebuild_plan_has_two_exchanges_and_no_python(spark, data_root):
     assert "hashpartitioning(event_date" in plan
     assert "Python" not in plan
     assert "ReadSchema: struct<meta:struct<dt:string,domain:string>,type:string>" in plan
+
+
+def test_rebuild_after_a_stream_that_ingested_nothing_is_empty(spark):
+    from changestream.queries.runs import JobRun
+
+    run = JobRun(spark, "test-empty-stream")
+    spark.createDataFrame([], "value binary").write.parquet(run.topic.path)
+    run.ingest_topic()
+    assert run.raw_table().count() == 0
+    assert run.rebuild().count() == 0
