@@ -93,7 +93,8 @@ def run(job: str, spark: SparkSession, settings: Mapping, args: argparse.Namespa
     elif job == "relay":
         topic = _topic(settings)
         if args.stream:
-            checkpoint = checkpoint_for(_checkpoint_root(spark, settings), Table(path=topic.path or topic.name), "relay")
+            target = Table(name=topic.name) if topic.is_broker else Table(path=topic.path)
+            checkpoint = checkpoint_for(_checkpoint_root(spark, settings), target, "relay")
             run_relay_stream(spark, _folder(settings, "captures"), topic, checkpoint, settings=settings,
                              interval=interval, available_now=args.available_now)
         else:
