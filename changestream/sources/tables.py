@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from changestream.workspace import path_exists
+
 
 @dataclass(frozen=True)
 class Table:
@@ -52,7 +54,17 @@ class Table:
     # -- batch writes -------------------------------------------------------
 
     def append(self, df: DataFrame) -> None:
-        """Appends rows; a rerun appends them again."""
+        """Appends rows; a rerun appends them again.
+
+        A folder written by a stream is read through the stream's commit log, so
+        rows appended to it in batch would never be seen; that is refused, and
+        batch rows go to a table of their own.
+        """
+        if self.path and path_exists(df.sparkSession, f"{self.path.rstrip('/')}/_spark_metadata"):
+            raise ValueError(
+                f"{self.path} is a stream's output; rows appended in batch would be invisible to its readers. "
+                "Append them to a separate batch table."
+            )
         writer = df.write.mode("append").format(self.format).options(**self.options)
         if self.name:
             writer.saveAsTable(self.name)

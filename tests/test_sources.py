@@ -26,3 +26,13 @@ def test_a_folder_topic_publishes_values_without_keys(spark, tmp_path):
     topic.publish(spark.createDataFrame([("a",), ("b",), ("a",)], "value string"))
     got = sorted((r.key, bytes(r.value)) for r in topic.read(spark).collect())
     assert got == [(None, b"a"), (None, b"a"), (None, b"b")]
+
+
+def test_a_batch_append_into_a_stream_sink_is_refused(spark, data_root):
+    from changestream.queries.runs import JobRun
+
+    run = JobRun(spark, "test-append-guard")
+    run.topic.publish(spark.read.parquet(f"{data_root}/sf0.001/topic_records.parquet"))
+    run.ingest_topic()
+    with pytest.raises(ValueError, match="stream's output"):
+        run.raw.append(run.raw_table())
