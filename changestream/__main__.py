@@ -77,7 +77,7 @@ def run(job: str, spark: SparkSession, settings: Mapping, args: argparse.Namespa
         source = (
             _topic(settings).read_stream(spark, args.starting_offsets)
             if job == "ingest"
-            else read_json_lines(spark, _folder(settings, "landing"), streaming=True)
+            else read_json_lines(spark, _folder(settings, "landing"), True, settings["stream"].get("max_files_per_trigger"))
         )
         checkpoint = checkpoint_for(_checkpoint_root(spark, settings), raw, job)
         run_ingest(source, IngestSettings(raw, checkpoint, interval, args.available_now))
@@ -96,7 +96,8 @@ def run(job: str, spark: SparkSession, settings: Mapping, args: argparse.Namespa
             target = Table(name=topic.name) if topic.is_broker else Table(path=topic.path)
             checkpoint = checkpoint_for(_checkpoint_root(spark, settings), target, "relay")
             run_relay_stream(spark, _folder(settings, "captures"), topic, checkpoint, settings=settings,
-                             interval=interval, available_now=args.available_now)
+                             interval=interval, available_now=args.available_now,
+                             max_files_per_trigger=settings["stream"].get("max_files_per_trigger"))
         else:
             relay_captures(read_captures(spark, _folder(settings, "captures")), topic, settings)
 

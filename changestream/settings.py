@@ -17,6 +17,7 @@ The file has the same sections a deployment keeps next to the jobs:
     stream:
       trigger_interval: 60 seconds
       checkpoint_root: s3a://bucket/checkpoints
+      max_files_per_trigger: 1000     # bounds a micro-batch of the file streams
     folders:
       landing: s3a://bucket/landing/recentchange   # landed JSON files
       captures: s3a://bucket/captures               # captured feed files

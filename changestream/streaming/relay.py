@@ -32,12 +32,13 @@ def start_relay_stream(
     *,
     interval: str = "60 seconds",
     available_now: bool = False,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Starts relaying message payloads of newly arrived capture files to `topic`."""
     if not capture_folder or not checkpoint:
         raise ValueError("relay cannot start without a capture folder and a checkpoint")
     check_sink_and_checkpoint(spark, topic.path, checkpoint)
-    captures = read_captures(spark, capture_folder, streaming=True)
+    captures = read_captures(spark, capture_folder, streaming=True, max_files_per_trigger=max_files_per_trigger)
     frames = capture_frames(captures, keep=("source",))
     payloads = message_payloads(frames, keep=())
     return topic.publish_stream(payloads, checkpoint, settings, interval=interval, available_now=available_now)
