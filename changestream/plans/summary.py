@@ -131,7 +131,7 @@ def refresh_hour(spark: SparkSession, raw: Table, summary: Table, hour: dt.datet
 
     if summary.name:
         summary_rows = fresh.withColumn(SUMMARY_PARTITION_COLUMN, _day_literal(day))
-        summary_rows.writeTo(summary.name).overwrite(F.col("event_hour") == start)
+        summary_rows.writeTo(summary.identifier).overwrite(F.col("event_hour") == start)
         return read_summary(spark, summary)
 
     staging = _staging_for(spark, summary, day)

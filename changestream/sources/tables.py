@@ -40,12 +40,22 @@ class Table:
     def label(self) -> str:
         return self.name or self.path or ""
 
+    @property
+    def identifier(self) -> str:
+        """The catalog name with each part quoted, so names such as `my-db.t` parse.
+
+        A name that already holds backticks is taken as written.
+        """
+        if not self.name or "`" in self.name:
+            return self.name or ""
+        return ".".join(f"`{part}`" for part in self.name.split("."))
+
     # -- reading ---------------------------------------------------------------
 
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
         """The whole table as a batch DataFrame."""
         if self.name:
-            return spark.read.table(self.name)
+            return spark.read.table(self.identifier)
         reader = spark.read.format(self.format).options(**self.options)
         if schema is not None:
             reader = reader.schema(schema)
@@ -67,7 +77,7 @@ class Table:
             )
         writer = df.write.mode("append").format(self.format).options(**self.options)
         if self.name:
-            writer.saveAsTable(self.name)
+            writer.saveAsTable(self.identifier)
         else:
             writer.save(self.path)
 
@@ -86,7 +96,7 @@ class Table:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if self.name:
-            writer.saveAsTable(self.name)
+            writer.saveAsTable(self.identifier)
         else:
             writer.save(self.path)
 
@@ -100,7 +110,7 @@ class Table:
         which the table's format must support.
         """
         if self.name:
-            df.writeTo(self.name).overwrite(condition)
+            df.writeTo(self.identifier).overwrite(condition)
             return
         (
             df.write.mode("overwrite")
@@ -137,5 +147,5 @@ class Table:
         if query_name:
             writer = writer.queryName(query_name)
         if self.name:
-            return writer.toTable(self.name)
+            return writer.toTable(self.identifier)
         return writer.option("path", self.path).start()
