@@ -174,3 +174,11 @@ def test_rebuild_after_a_stream_that_ingested_nothing_is_empty(spark):
     run.ingest_topic()
     assert run.raw_table().count() == 0
     assert run.rebuild().count() == 0
+
+
+def test_hour_refresh_of_a_day_the_summary_does_not_have_yet(spark, tables):
+    raw, summary = tables
+    replace_summary(_summary_rows(spark, [(dt.datetime(2030, 3, 3, 5, tzinfo=UTC), "old", 1)]), summary)
+    raw.append(_changes(spark, [("2030-03-04T08:10:00Z", "a", "edit"), ("2030-03-04T09:10:00Z", "a", "edit")]))
+    got = Counter(rows(refresh_hour(spark, raw, summary, dt.datetime(2030, 3, 4, 8, tzinfo=UTC))))
+    assert got == Counter({(dt.datetime(2030, 3, 3, 5), "old", 1): 1, (dt.datetime(2030, 3, 4, 8), "a", 1): 1})
