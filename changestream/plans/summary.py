@@ -105,7 +105,7 @@ def refresh_day(spark: SparkSession, raw: Table, summary: Table, day: dt.date) -
     counts = hourly_edit_counts(_raw_near(spark, raw, day, day))
     fresh = counts.where(utc_date(F.col("event_hour")) == _day_literal(day)).select(*SUMMARY_COLUMNS)
     summary.replace_partition(
-        fresh.coalesce(1) if summary.path else fresh.withColumn(SUMMARY_PARTITION_COLUMN, _day_literal(day)),
+        fresh if summary.path else fresh.withColumn(SUMMARY_PARTITION_COLUMN, _day_literal(day)),
         SUMMARY_PARTITION_COLUMN,
         day.isoformat(),
         F.col(SUMMARY_PARTITION_COLUMN) == _day_literal(day),
@@ -144,7 +144,7 @@ def refresh_hour(spark: SparkSession, raw: Table, summary: Table, hour: dt.datet
     others = current_day.where(~F.col("event_hour").eqNullSafe(start))
     # The new day depends on the partition it replaces, so it is written out in
     # full before that partition is touched; this also cuts the lineage.
-    staging.replace(others.unionByName(fresh).coalesce(1))
+    staging.replace(others.unionByName(fresh))
     _replace_day_from(spark, summary, day, staging)
     return read_summary(spark, summary)
 
