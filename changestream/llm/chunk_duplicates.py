@@ -73,7 +73,7 @@ def without_repeated_chunks(docs: DataFrame, bits: int = 5, least_run: int = 64)
     def send(batches):
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for first, data, offsets in text_slices(batch.column(1), 4 << 20):
+            for first, data, offsets in text_slices(batch.column(1), 2 << 20):
                 if not len(data):
                     continue
                 text, start = chunk_bounds(data, offsets, bits)

@@ -28,10 +28,13 @@ def bucket_count(docs: DataFrame, text_bytes: int) -> int:
 
 
 def by_bucket(keys: np.ndarray, buckets: int, columns: dict[str, np.ndarray]) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
-    """The rows of each bucket of `keys`, with the keys as column `key`."""
-    bucket = (keys >> np.uint64(20)) % np.uint64(buckets)
+    """The rows of each bucket of `keys` in their order, with the keys as column `key`.
+
+    The bucket depends on the upper half of a key only.
+    """
+    bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint16 if buckets < 2**16 else np.int64)
     order = np.argsort(bucket, kind="stable")
-    ends = np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))
+    ends = np.cumsum(np.bincount(bucket, minlength=buckets))
     for i, (lo, hi) in enumerate(zip(np.concatenate([[0], ends[:-1]]), ends, strict=True)):
         if hi > lo:
             own = order[lo:hi]
@@ -41,7 +44,8 @@ def by_bucket(keys: np.ndarray, buckets: int, columns: dict[str, np.ndarray]) ->
 def list_array(arrays: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     """One list for each of the arrays."""
     offsets = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32)
-    values = np.concatenate(arrays).astype(kind.to_pandas_dtype()) if arrays else np.zeros(0, kind.to_pandas_dtype())
+    width = kind.to_pandas_dtype()
+    values = np.concatenate([a.astype(width) for a in arrays]) if arrays else np.zeros(0, width)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
 
 

@@ -23,14 +23,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changestream.llm.hash_exchange import SETTLED, bucket_count, by_bucket, joined, list_array
+from changestream.llm.hash_exchange import bucket_count, by_bucket, joined, list_array
 from changestream.llm.spans import without_spans
 from changestream.llm.stages import written
 from changestream.llm.words import SubstringHashes, text_slices
 
 _GRAM = 20
-_SLICE = 2 << 20
-_BUCKET_TEXT = 8 << 20
+_SLICE = 1 << 20
+_BUCKET_TEXT = 4 << 20
+_LOW = 2**32 - 1
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -54,51 +55,51 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return least[first[keep]], text[first[keep]], first[keep], count[keep]
 
 
-def _repeated_stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
-    """(doc_id, key, start, count) of the stretches whose key occurs in two documents or more."""
+def _repeated_keys(docs: DataFrame, length: int, buckets: int) -> DataFrame:
+    """(doc_id, key) of the stretches whose key occurs in two documents or more.
+
+    Within a bucket 32 bits tell keys apart, whatever the size of the corpus, because
+    the number of buckets grows with it. A rare mix-up only adds a stretch to compare.
+    """
 
     def send(batches):
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for first, data, offsets in text_slices(batch.column(1), _SLICE):
-                key, text, start, count = stretches(data, offsets, length)
-                owner, start = ids[first + text], start - offsets[text]
-                order = np.lexsort((owner, key))
-                key, owner, start, count = key[order], owner[order], start[order], count[order]
-                new_key = np.append(True, key[1:] != key[:-1])[: len(key)]
-                group = np.cumsum(new_key) - 1
-                several = np.bincount(group[1:], weights=(owner[1:] != owner[:-1]) & ~new_key[1:], minlength=len(key)) > 0
-                settled = several[group] if len(key) else np.zeros(0, dtype=bool)
-                parts = []
-                if settled.any():
-                    parts.append((SETTLED, {"key": key[settled], "owner": owner[settled], "start": start[settled], "count": count[settled]}))
-                asks = ~settled | new_key
-                parts += by_bucket(key[asks], buckets, {"owner": owner[asks], "start": start[asks], "count": count[asks]})
-                yield _block(parts)
-
-    def repeated(block: pa.Table) -> pa.Table:
-        key, owner, start, count = (joined(block[name]) for name in ("key", "owner", "start", "count"))
-        order = np.argsort(key, kind="stable")
-        key, owner = key[order], owner[order]
-        same = (key[1:] == key[:-1]) & (owner[1:] != owner[:-1])
-        groups = np.cumsum(np.append(True, key[1:] != key[:-1])) - 1
-        hit = np.bincount(groups[1:], weights=same, minlength=groups[-1] + 1)[groups] > 0
-        return pa.table({"doc_id": owner[hit], "key": key[hit], "start": start[order][hit], "count": count[order][hit]})
-
-    sent = written(docs.select("doc_id", "text").mapInArrow(send, _BLOCK_SCHEMA), "stretch-keys")
-    rows = "doc_id long, key long, start int, count int"
-    settled = sent.where(F.col("bucket") == SETTLED).select(F.inline(F.arrays_zip("owner", "key", "start", "count"))).toDF("doc_id", "key", "start", "count")
-    return sent.where(F.col("bucket") != SETTLED).groupBy("bucket").applyInArrow(repeated, rows).unionByName(settled)
-
-
-_BLOCK_SCHEMA = "bucket int, key array<long>, owner array<long>, start array<int>, count array<int>"
-
-
-def _block(parts: list[tuple[int, dict[str, np.ndarray]]]) -> pa.RecordBatch:
-    columns = {"bucket": pa.array([bucket for bucket, _ in parts], pa.int32())}
-    for name, kind in (("key", pa.int64()), ("owner", pa.int64()), ("start", pa.int32()), ("count", pa.int32())):
-        columns[name] = list_array([own[name] for _, own in parts], kind)
-    return pa.RecordBatch.from_pydict(columns)
+                key, text, _, _ = stretches(data, offsets, length)
+                if not len(key):
+                    continue
+                order = np.argsort(key, kind="stable")
+                leads = np.append(True, np.diff(key[order]) != 0)
+                group = np.cumsum(leads) - 1
+                several = np.bincount(group, weights=np.append(0, np.diff(text[order]) != 0) * ~leads)[group] > 0
+                settled, asks = np.zeros(len(key), dtype=bool), np.zeros(len(key), dtype=bool)
+                settled[order], asks[order] = several, leads | ~several
+                owner = ids[first + text]
+                parts = [(-1 - int(key[0] % np.uint64(buckets)), {"key": key[settled], "owner": owner[settled]})]
+                yield _block([*parts, *by_bucket(key[asks], buckets, {"owner": owner[asks]})], ("key", "owner"))
+
+    def repeated(bucket: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
+        key, owner = joined(block["key"]), joined(block["owner"])
+        if bucket[0].as_py() >= 0 and len(key):
+            order = np.argsort(key, kind="stable")
+            key, owner = key[order], owner[order]
+            leads = np.append(True, np.diff(key) != 0)
+            group = np.cumsum(leads) - 1
+            several = np.bincount(group, weights=np.append(0, np.diff(owner) != 0) * ~leads)[group] > 0
+            key, owner = key[several], owner[several]
+        return pa.table({"doc_id": owner, "key": key})
+
+    sent = docs.select("doc_id", "text").mapInArrow(send, "bucket int, key array<int>, owner array<long>")
+    return sent.groupBy("bucket").applyInArrow(repeated, "doc_id long, key int")
+
+
+_KINDS = {"key": pa.int32(), "owner": pa.int64(), "start": pa.int32(), "count": pa.int32()}
+
+
+def _block(parts: list[tuple[int, dict[str, np.ndarray]]], names: Sequence[str]) -> pa.RecordBatch:
+    columns = {name: list_array([own[name] for _, own in parts], _KINDS[name]) for name in names}
+    return pa.RecordBatch.from_pydict({"bucket": pa.array([bucket for bucket, _ in parts], pa.int32()), **columns})
 
 
 def suffix_order(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -165,28 +166,22 @@ def has_earlier_match(data: np.ndarray, owner: np.ndarray, depth: int) -> np.nda
 
 def _covered(docs: DataFrame, repeated: DataFrame, length: int, buckets: int) -> DataFrame:
     """(doc_id, start, end) of bytes with an earlier match of `length` bytes; spans may touch and overlap."""
-    packed = F.struct("start", "count", "key")
-    by_doc = repeated.groupBy("doc_id").agg(F.collect_set(packed).alias("own"))
+    by_doc = repeated.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
     with_text = docs.select("doc_id", "text").join(by_doc, "doc_id")
 
     def send(batches):
         for batch in batches:
-            own = batch.column(2)
-            lists, fields = np.diff(own.offsets.to_numpy()), own.flatten()
-            begins = np.concatenate([[0], np.cumsum(lists)])
-            start, count, key = (fields.field(i).to_numpy() for i in range(3))
-            ids = batch.column(0).to_numpy()
+            ids, keys = batch.column(0).to_numpy(), batch.column(2)
             for first, data, offsets in text_slices(batch.column(1), _SLICE):
-                mine = slice(begins[first], begins[first + len(offsets) - 1])
-                text = np.repeat(np.arange(len(offsets) - 1), lists[first : first + len(offsets) - 1])
-                lo = start[mine] + offsets[text]
-                hi = lo + count[mine] + length - 1
-                keys = key[mine].view(np.uint64)
-                columns = {"owner": ids[first + text], "start": start[mine], "count": count[mine], "lo": lo, "hi": hi}
-                parts = list(by_bucket(keys, buckets, columns))
-                block = _block(parts)
+                key, text, start, count = stretches(data, offsets, length)
+                own = keys[first : first + len(offsets) - 1]
+                wanted = (np.repeat(np.arange(len(own)), np.diff(own.offsets.to_numpy())) << 32) | (own.flatten().to_numpy().astype(np.int64) & _LOW)
+                hit = np.isin((text << 32) | (key & np.uint64(_LOW)).astype(np.int64), wanted)
+                key, text, start, count = key[hit], text[hit], start[hit], count[hit]
+                columns = {"owner": ids[first + text], "start": start - offsets[text], "count": count, "lo": start, "hi": start + count + length - 1}
+                parts = list(by_bucket(key, buckets, columns))
                 pieces = [b"".join([data[a:b].tobytes() for a, b in zip(own["lo"], own["hi"], strict=True)]) for _, own in parts]
-                yield block.append_column("pieces", pa.array(pieces, pa.binary()))
+                yield _block(parts, tuple(_KINDS)).append_column("pieces", pa.array(pieces, pa.binary()))
 
     def covered(block: pa.Table) -> pa.Table:
         key, owner, start, count = (joined(block[name]) for name in ("key", "owner", "start", "count"))
@@ -201,7 +196,7 @@ def _covered(docs: DataFrame, repeated: DataFrame, length: int, buckets: int) ->
         whole[order] = owner[order] > first_owner
         spans = [(owner[whole], start[whole], start[whole] + count[whole] + length - 1)]
 
-        left = order[leads]
+        left = np.flatnonzero(~whole)
         _, group, sizes = np.unique(key[left], return_inverse=True, return_counts=True)
         left = left[sizes[group] > 1]
         if len(left):
@@ -209,7 +204,8 @@ def _covered(docs: DataFrame, repeated: DataFrame, length: int, buckets: int) ->
         doc_id, lo, hi = (np.concatenate(x) for x in zip(*spans, strict=True))
         return pa.table({"doc_id": doc_id, "start": lo.astype(np.int32), "end": hi.astype(np.int32)})
 
-    blocks = with_text.mapInArrow(send, _BLOCK_SCHEMA + ", pieces binary")
+    schema = "bucket int, key array<int>, owner array<long>, start array<int>, count array<int>, pieces binary"
+    blocks = with_text.mapInArrow(send, schema)
     return blocks.groupBy("bucket").applyInArrow(covered, "doc_id long, start int, end int")
 
 
@@ -255,6 +251,5 @@ def without_earlier_passages(docs: DataFrame, length: int = 50, keep: Sequence[s
     """
     known = docs.where("doc_id is not null")
     buckets = bucket_count(known, _BUCKET_TEXT)
-    repeated = written(_repeated_stretches(known, length, buckets), "repeated-stretches")
-    covered = written(_covered(known, repeated, length, buckets), "covered-spans")
+    covered = written(_covered(known, _repeated_keys(known, length, buckets), length, buckets), "covered-spans")
     return without_spans(docs, covered, keep=keep)

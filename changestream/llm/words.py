@@ -52,13 +52,15 @@ def _byte_values() -> np.ndarray:
     return values
 
 
+#: Powers are kept for runs of bytes below this size; longer ones, of a single long text, are computed anew.
+_USUAL_BITS = 22
 _BASE = 0x9E3779B97F4A7C15
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of an odd base modulo 2^64, and of its inverse."""
-    size = 1 << max(20, int(n - 1).bit_length() if n > 1 else 0)
-    up, down = _powers(size) if size == 1 << 20 else _powers.__wrapped__(size)
+    size = 1 << max(_USUAL_BITS, int(n).bit_length())
+    up, down = _powers(size) if size == 1 << _USUAL_BITS else _powers.__wrapped__(size)
     return up[:n], down[:n]
 
 
