@@ -15,10 +15,11 @@ hot path:
   in a text column keeps its JSON text.
 
 `from_json` alone stops reading after the first complete value, so the text is
-read as the only element of a JSON array (`[` + text + `]`): a second document
-or trailing junk then breaks the array, or shows up as a second element, and the
-row becomes all-NULL. The array parse keeps the per-field tolerance above. The
-array is parsed once and folded to its single element inside one expression,
+read as the first element of a JSON array whose second one marks the end. A second
+document, trailing junk or a bracket that closes the array early then breaks the
+array or leaves the mark out of its place, and the row becomes all-NULL. The array
+parse keeps the per-field tolerance above. The array is parsed once and folded to its
+first element inside one expression,
 so neither the projection nor a filter pushed below it parses a payload twice.
 
 Bytes are turned into text with a cast rather than `decode(..., 'UTF-8')`, which
@@ -39,32 +40,37 @@ JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # White space allowed around a JSON value.
 _JSON_SPACE = " \t\n\r"
 
+# The `wiki` of the object that marks the end of a payload.
+_END = "end of the payload"
+
 
 def payload_text(payload: Column) -> Column:
     """The payload as text; binary is read as UTF-8 and text passes through."""
     return payload.cast(T.StringType())
 
 
-def _only_element(records: Column) -> Column:
-    """The single element of an array, or NULL when it holds none or several."""
-    start = F.struct(F.lit(0).alias("n"), F.lit(None).cast(CHANGE_SCHEMA).alias("only"))
+def _first_of_two(records: Column) -> Column:
+    """The first element of an array that holds just one more, the end mark; else NULL."""
+    start = F.struct(F.lit(0).alias("n"), F.lit(None).cast(CHANGE_SCHEMA).alias("first"), F.lit(False).alias("ended"))
     return F.aggregate(
         records,
         start,
         lambda acc, record: F.struct(
             (acc["n"] + 1).alias("n"),
-            F.when(acc["n"] == 0, record).otherwise(acc["only"]).alias("only"),
+            F.when(acc["n"] == 0, record).otherwise(acc["first"]).alias("first"),
+            F.coalesce(record["wiki"] == _END, F.lit(False)).alias("ended"),
         ),
-        lambda acc: F.when(acc["n"] == 1, acc["only"]),
+        lambda acc: F.when((acc["n"] == 2) & acc["ended"], acc["first"]),
     )
 
 
 def decode_payload(payload: Column) -> Column:
     """A struct column holding the change record that `payload` decodes to."""
     text = payload_text(payload)
-    records = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(CHANGE_SCHEMA), JSON_OPTIONS)
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"wiki":"{_END}"}}]'))
+    records = F.from_json(framed, T.ArrayType(CHANGE_SCHEMA), JSON_OPTIONS)
     ends_an_object = F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}")
-    return F.when(ends_an_object, _only_element(records))
+    return F.when(ends_an_object, _first_of_two(records))
 
 
 def decode_changes(df: DataFrame, column: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:

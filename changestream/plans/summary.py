@@ -1,24 +1,18 @@
 """The hourly summary table: full rebuild, and refresh of one day or one hour.
 
 The summary holds (event_hour, domain, edit_count) and is stored partitioned by
-the UTC date of `event_hour` (`event_date`; NULL hours go to the default
-partition). That layout lets a scheduled job replace one day, or the hour it
-just closed, without rewriting the rest.
+the UTC date of `event_hour` (`event_date`) and then by its hour (`hour_of_day`); NULL
+hours go to the default partition. That layout lets a scheduled job replace one
+day, or the hour it just closed, without reading or rewriting the rest.
 
 * `rebuild_summary` reads the whole raw table with no time bound and replaces the
   whole summary: stale hours, vanished sites and old NULL-key groups disappear.
 * `refresh_day` replaces one day's partition with that day's recomputed rows,
   clearing it when the day has no edits.
-* `refresh_hour` replaces one hour's rows inside its day's partition.
+* `refresh_hour` does the same for one hour's partition.
 
-Each of these is idempotent: a rerun over the same raw rows changes nothing.
-The rebuild and the day refresh recompute everything they write from the raw
-table, so a rerun after a failed run is always right. The hour refresh also
-keeps the day's other rows, which only the summary holds; it therefore writes
-the new day to a staging copy first (at a fixed place per table and day in the
-shared checkpoint folder), replaces the partition from that copy, and then
-empties it. A run that finds a non-empty copy finishes that replacement first,
-so a job that died half-way through an overwrite loses nothing.
+All three recompute everything they write from the raw table, so a rerun over the
+same raw rows changes nothing, and a rerun after a failed run is always right.
 
 A refresh only needs raw rows whose event time can fall on the period. Event-time
 text with an offset is at most 18 hours from UTC, so its own date is within one
@@ -30,17 +24,14 @@ is appended in arrival order, so its row groups are roughly time-ordered).
 from __future__ import annotations
 
 import datetime as dt
-import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changestream.functions.event_time import utc_date
 from changestream.operators.activity import hourly_edit_counts
-from changestream.schema import STORED_SUMMARY_SCHEMA, SUMMARY_COLUMNS, SUMMARY_PARTITION_COLUMN, SUMMARY_SCHEMA
+from changestream.schema import STORED_SUMMARY_SCHEMA, SUMMARY_COLUMNS, SUMMARY_HOUR_COLUMN, SUMMARY_PARTITION_COLUMN
 from changestream.sources.tables import Table
-from changestream.workspace import shared_root
 
 _ONE_DAY = dt.timedelta(days=1)
 
@@ -62,17 +53,22 @@ def read_summary(spark: SparkSession, summary: Table) -> DataFrame:
     return _read_stored(spark, summary).select(*SUMMARY_COLUMNS)
 
 
-def _stored(summary_rows: DataFrame) -> DataFrame:
-    """Summary rows with their date partition, one task per date to avoid small files."""
-    with_date = summary_rows.select(*SUMMARY_COLUMNS).withColumn(
-        SUMMARY_PARTITION_COLUMN, utc_date(F.col("event_hour"))
+def _with_partitions(summary_rows: DataFrame) -> DataFrame:
+    """Summary rows with the columns that the stored table is partitioned by."""
+    hour = F.pmod(F.floor(F.unix_micros("event_hour") / F.lit(3_600_000_000)), F.lit(24)).cast("int")
+    return summary_rows.select(
+        *SUMMARY_COLUMNS, utc_date(F.col("event_hour")).alias(SUMMARY_PARTITION_COLUMN), hour.alias(SUMMARY_HOUR_COLUMN)
     )
-    return with_date.repartition(F.col(SUMMARY_PARTITION_COLUMN))
+
+
+def _by_date(summary_rows: DataFrame) -> DataFrame:
+    """Each date in one task, to avoid small files; Spark may split a date with very many sites."""
+    return _with_partitions(summary_rows).hint("rebalance", SUMMARY_PARTITION_COLUMN)
 
 
 def replace_summary(summary_rows: DataFrame, summary: Table) -> None:
     """Replaces the whole summary table with `summary_rows`."""
-    summary.replace(_stored(summary_rows), partition_by=(SUMMARY_PARTITION_COLUMN,))
+    summary.replace(_by_date(summary_rows), partition_by=(SUMMARY_PARTITION_COLUMN, SUMMARY_HOUR_COLUMN))
 
 
 def rebuild_summary(spark: SparkSession, raw: Table, summary: Table) -> DataFrame:
@@ -103,12 +99,12 @@ def refresh_day(spark: SparkSession, raw: Table, summary: Table, day: dt.date) -
     edits. Returns the whole summary after the run.
     """
     counts = hourly_edit_counts(_raw_near(spark, raw, day, day))
-    fresh = counts.where(utc_date(F.col("event_hour")) == _day_literal(day)).select(*SUMMARY_COLUMNS)
+    fresh = counts.where(utc_date(F.col("event_hour")) == _day_literal(day))
     summary.replace_partition(
-        fresh if summary.path else fresh.withColumn(SUMMARY_PARTITION_COLUMN, _day_literal(day)),
-        SUMMARY_PARTITION_COLUMN,
-        day.isoformat(),
+        _with_partitions(fresh),
+        {SUMMARY_PARTITION_COLUMN: day.isoformat()},
         F.col(SUMMARY_PARTITION_COLUMN) == _day_literal(day),
+        partition_by=(SUMMARY_HOUR_COLUMN,),
     )
     return read_summary(spark, summary)
 
@@ -127,48 +123,7 @@ def refresh_hour(spark: SparkSession, raw: Table, summary: Table, hour: dt.datet
     day = hour.date()
     start = F.timestamp_micros(F.lit(int(hour.timestamp()) * 1_000_000))
     counts = hourly_edit_counts(_raw_near(spark, raw, day, day))
-    fresh = counts.where(F.col("event_hour") == start).select(*SUMMARY_COLUMNS)
-
-    if summary.name:
-        summary_rows = fresh.withColumn(SUMMARY_PARTITION_COLUMN, _day_literal(day))
-        summary_rows.writeTo(summary.identifier).overwrite(F.col("event_hour") == start)
-        return read_summary(spark, summary)
-
-    staging = _staging_for(spark, summary, day)
-    _finish_pending(spark, summary, day, staging)
-    current_day = (
-        _read_stored(spark, summary)
-        .where(F.col(SUMMARY_PARTITION_COLUMN) == _day_literal(day))
-        .select(*SUMMARY_COLUMNS)
-    )
-    others = current_day.where(~F.col("event_hour").eqNullSafe(start))
-    # The new day depends on the partition it replaces, so it is written out in
-    # full before that partition is touched; this also cuts the lineage.
-    staging.replace(others.unionByName(fresh))
-    _replace_day_from(spark, summary, day, staging)
+    fresh = counts.where(F.col("event_hour") == start)
+    own = {SUMMARY_PARTITION_COLUMN: day.isoformat(), SUMMARY_HOUR_COLUMN: str(hour.hour)}
+    summary.replace_partition(_with_partitions(fresh), own, F.col("event_hour") == start)
     return read_summary(spark, summary)
-
-
-def _staging_for(spark: SparkSession, summary: Table, day: dt.date) -> Table:
-    """The fixed staging place of one day of one folder summary table."""
-    table_key = re.sub(r"[^A-Za-z0-9]+", "_", summary.path).strip("_")
-    return Table(path=f"{shared_root(spark)}/changestream-staging/{table_key}/{SUMMARY_PARTITION_COLUMN}={day.isoformat()}")
-
-
-def _finish_pending(spark: SparkSession, summary: Table, day: dt.date, staging: Table) -> None:
-    """Completes a staged day replacement, if one is pending, and empties the staging copy."""
-    try:
-        pending = staging.read(spark, schema=SUMMARY_SCHEMA)
-    except AnalysisException:
-        return  # nothing was ever staged for this day
-    if not pending.isEmpty():
-        _replace_day_from(spark, summary, day, staging)
-
-
-def _replace_day_from(spark: SparkSession, summary: Table, day: dt.date, staging: Table) -> None:
-    """Replaces the day's partition with the staged rows (even none), then empties the copy."""
-    staged = staging.read(spark, schema=SUMMARY_SCHEMA)
-    summary.replace_partition(
-        staged, SUMMARY_PARTITION_COLUMN, day.isoformat(), F.col(SUMMARY_PARTITION_COLUMN) == _day_literal(day)
-    )
-    staging.replace(spark.createDataFrame([], SUMMARY_SCHEMA))

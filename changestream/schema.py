@@ -62,11 +62,12 @@ SUMMARY_SCHEMA = T.StructType(
 
 SUMMARY_COLUMNS = tuple(f.name for f in SUMMARY_SCHEMA.fields)
 
-# The stored summary is partitioned by the UTC date of its hour, so one day can
-# be replaced without touching the others.
+# The stored summary is partitioned by the UTC date of its hour and then by the hour's
+# number, so one day or one hour can be replaced without touching the others.
 SUMMARY_PARTITION_COLUMN = "event_date"
+SUMMARY_HOUR_COLUMN = "hour_of_day"
 
 STORED_SUMMARY_SCHEMA = T.StructType(
     list(SUMMARY_SCHEMA.fields)
-    + [T.StructField(SUMMARY_PARTITION_COLUMN, T.DateType(), True)]
+    + [T.StructField(SUMMARY_PARTITION_COLUMN, T.DateType(), True), T.StructField(SUMMARY_HOUR_COLUMN, T.IntegerType(), True)]
 )

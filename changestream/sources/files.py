@@ -14,11 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A file stream skips files much older than the newest it has seen, by default after a
+# week. Files here may land late and keep their old times, so none is ever too old.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def read_json_lines(spark: SparkSession, folder: str, streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
     """Every line of the text files in `folder` (recursively) as `value`, blank lines included."""
     if streaming:
-        reader = spark.readStream.option("recursiveFileLookup", "true")
+        reader = spark.readStream.options(**ANY_AGE).option("recursiveFileLookup", "true")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return reader.text(folder)
@@ -28,7 +32,7 @@ def read_json_lines(spark: SparkSession, folder: str, streaming: bool = False, m
 def read_captures(spark: SparkSession, folder: str, streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
     """One row per capture file in `folder`: its path in `source` and its text in `body`."""
     if streaming:
-        reader = spark.readStream.option("recursiveFileLookup", "true")
+        reader = spark.readStream.options(**ANY_AGE).option("recursiveFileLookup", "true")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         raw = reader.text(folder, wholetext=True)

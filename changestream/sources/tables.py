@@ -100,24 +100,23 @@ class Table:
         else:
             writer.save(self.path)
 
-    def replace_partition(self, df: DataFrame, column: str, value: str, condition: Column) -> None:
-        """Replaces every row of one partition (`column` = `value`) with `df`.
-
-        The partition is rewritten even when `df` is empty, which clears it. For a
-        folder, `df` carries the data columns only and the partition's folder is
-        overwritten. For a catalog table, `df` carries the partition column too,
-        and the rows matching `condition` are replaced by overwrite-by-filter,
-        which the table's format must support.
+    def replace_partition(self, df: DataFrame, values: Mapping[str, str], condition: Column, partition_by: tuple[str, ...] = ()) -> None:
+        """Replaces every row of the partition with these column `values` by `df`.
+
+        The partition is rewritten even when `df` is empty, which clears it. `df` has
+        all columns of the table. In a folder table the partition's own folder is
+        overwritten, divided further by `partition_by`. In a catalog table the rows
+        matching `condition` are replaced by overwrite-by-filter, which the table's
+        format must support.
         """
         if self.name:
             df.writeTo(self.identifier).overwrite(condition)
             return
-        (
-            df.write.mode("overwrite")
-            .format(self.format)
-            .options(**self.options)
-            .save(f"{self.path.rstrip('/')}/{column}={value}")
-        )
+        writer = df.drop(*values).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        folder = "/".join([self.path.rstrip("/"), *(f"{column}={value}" for column, value in values.items())])
+        writer.format(self.format).options(**self.options).save(folder)
 
     # -- streaming writes ---------------------------------------------------
 

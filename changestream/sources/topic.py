@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changestream.schema import TOPIC_RECORD_SCHEMA
+from changestream.sources.files import ANY_AGE
 from changestream.settings import producer_options
 
 
@@ -50,7 +51,7 @@ class Topic:
             if starting_offsets:
                 reader = reader.option("startingOffsets", starting_offsets)
             return reader.load()
-        return spark.readStream.schema(TOPIC_RECORD_SCHEMA).options(**self.options).parquet(self.path)
+        return spark.readStream.schema(TOPIC_RECORD_SCHEMA).options(**ANY_AGE).options(**self.options).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every record now on the topic, as a batch DataFrame."""

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 from collections import Counter
 
 import pytest
@@ -118,8 +119,6 @@ def test_day_refresh_reads_only_rows_near_the_day(spark, data_root):
 
 
 def test_stored_summary_is_partitioned_by_utc_date(spark, tables):
-    import os
-
     _, summary = tables
     replace_summary(_summary_rows(spark, [(dt.datetime(2030, 3, 4, 23, tzinfo=UTC), "a", 1), (None, "b", 2)]), summary)
     names = sorted(n for n in os.listdir(summary.path) if n.startswith("event_date="))
@@ -129,21 +128,21 @@ def test_stored_summary_is_partitioned_by_utc_date(spark, tables):
     )
 
 
-def test_hour_refresh_finishes_a_replacement_cut_short(spark, tables):
-    from changestream.plans.summary import _staging_for
-
+def test_hour_refresh_keeps_what_a_rebuild_wrote_and_writes_only_its_hour(spark, tables):
     raw, summary = tables
-    hour = dt.datetime(2030, 3, 4, 8, tzinfo=UTC)
-    keep = (dt.datetime(2030, 3, 4, 9, tzinfo=UTC), "keep", 2)
-    replace_summary(_summary_rows(spark, [(hour, "old", 4), keep]), summary)
-    raw.append(_changes(spark, [("2030-03-04T08:10:00Z", "a", "edit")]))
-    # A run that staged the new day and then died after emptying the partition.
-    staging = _staging_for(spark, summary, hour.date())
-    staging.replace(_summary_rows(spark, [(hour, "a", 1), keep]))
-    summary.replace_partition(_summary_rows(spark, []), "event_date", "2030-03-04", None)
-    got = Counter(rows(refresh_hour(spark, raw, summary, hour)))
-    assert got == Counter({(dt.datetime(2030, 3, 4, 8), "a", 1): 1, (dt.datetime(2030, 3, 4, 9), "keep", 2): 1})
-    assert staging.read(spark).count() == 0
+    times = ("2030-03-04T08:10:00Z", "2030-03-04T08:20:00Z", "2030-03-04T09:00:00Z", "2030-03-05T08:00:00Z")
+    raw.append(_changes(spark, [(time, "a", "edit") for time in times]))
+    rebuild_summary(spark, raw, summary)
+    before = {path: os.path.getmtime(path) for path in _files(summary.path)}
+    hour = dt.datetime(2030, 3, 4, 8, tzinfo=dt.timezone.utc)
+    want = Counter(rows(read_summary(spark, summary)))
+    assert Counter(rows(refresh_hour(spark, raw, summary, hour))) == want
+    changed = set(before) ^ set(_files(summary.path))
+    assert changed and all("event_date=2030-03-04/hour_of_day=8/" in path for path in changed)
+
+
+def _files(folder):
+    return [os.path.join(at, name) for at, _, names in os.walk(folder) for name in names if name.startswith("part-")]
 
 
 def test_hour_refresh_can_empty_a_day(spark, tables):
@@ -156,10 +155,10 @@ def test_hour_refresh_can_empty_a_day(spark, tables):
 
 def test_rebuild_plan_has_two_exchanges_and_no_python(spark, data_root):
     from changestream.operators.activity import hourly_edit_counts as counts
-    from changestream.plans.summary import _stored
+    from changestream.plans.summary import _by_date
 
     raw = spark.read.parquet(f"{data_root}/sf0.01/recent_changes.parquet")
-    plan = _stored(counts(raw))._jdf.queryExecution().executedPlan().toString()
+    plan = _by_date(counts(raw))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2
     assert "hashpartitioning(event_date" in plan
     assert "Python" not in plan
