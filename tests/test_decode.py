@@ -132,3 +132,9 @@ def test_landed_lines_decode_like_a_decode_by_hand(spark, data_root, scale):
     for row in got:
         expected = json_by_hand.decode(lines[(row["path"], row["line_no"])])
         assert json_by_hand.as_tuple([row[c] for c in CHANGE_COLUMNS]) == expected
+
+
+@pytest.mark.xfail(strict=True, reason="Spark keeps the earlier valid value of a repeated key")
+def test_a_repeated_key_with_a_wrongly_typed_last_value_is_null(spark):
+    """Made-up payload for the test."""
+    assert decode_changes(spark.createDataFrame([('{"id":1,"id":"x"}',)], "value string")).first().id is None
