@@ -57,21 +57,26 @@ def _longest_rule(rules: Sequence[UrlRule], host: Column, path: Column, value: s
 
 
 def _strength(groups: DataFrame, settings: Reputation) -> tuple[float, float]:
-    """The overall share of good pages, and how many labels the groups' common prior is worth."""
-    share = F.col("good") / F.col("labels")
-    seen = groups.where("labels > 0")
-    count, labels, good, inverse, squares = seen.agg(
-        F.count("*"), F.sum("labels"), F.sum("good"), F.sum(1 / F.col("labels")), F.sum(F.col("good") * share)
-    ).first()
+    """The overall share of good pages, and how many labels the groups' common prior is worth.
+
+    Every label counts the same in the spread between groups and in the spread
+    within them, so many groups with few labels do not hide how the large ones differ.
+    """
+    labels = F.col("labels").cast("double")
+    count, total, good, sizes, squares = (
+        groups.where("labels > 0")
+        .agg(F.count("*"), F.sum(labels), F.sum("good"), F.sum(labels * labels), F.sum(F.col("good") * F.col("good") / labels))
+        .first()
+    )
     if not count:
         return 0.5, settings.weakest
-    mean = good / labels
-    spread = mean * (1 - mean)
-    if count < 2 or not spread:
+    mean = good / total
+    if count < 2 or total == count:
         return mean, settings.strongest
-    between = count * max(0.0, squares - labels * mean * mean) / ((count - 1) * labels)
-    excess = between - spread * inverse / count
-    strength = (spread - between) / excess if excess > 0 else settings.strongest
+    between = (squares - good * mean) / (count - 1)
+    within = (good - squares) / (total - count)
+    usual_size = (total - sizes / total) / (count - 1)
+    strength = usual_size * within / (between - within) if between > within else settings.strongest
     return mean, min(max(strength, settings.weakest), settings.strongest)
 
 

@@ -13,7 +13,7 @@ from changestream.llm.chat_template import CONTROL, Template, TemplateError, for
 from changestream.llm.chunk_duplicates import without_repeated_chunks
 from changestream.llm.components import connected_components
 from changestream.llm.exact_search import exact_top_k
-from changestream.llm.host_reputation import UrlRule, judged_pages
+from changestream.llm.host_reputation import UrlRule, host_reputations, judged_pages
 from changestream.llm.language_id import Training, identified, trained
 from changestream.llm.near_duplicates import near_duplicate_groups
 from changestream.llm.packing import packed, packing_patterns, token_pieces
@@ -100,6 +100,17 @@ def test_rules_decide_before_reputation(spark):
     assert got[200][:3] == got[201][:3] == ("", "", None) and got[202][:2] == ("new.farm.example", "")
 
 
+def test_many_hosts_with_few_labels_do_not_hide_a_bad_one(spark):
+    """Made-up labels: the hosts' true shares of good pages follow a prior worth 5 labels."""
+    random = np.random.default_rng(3)
+    sizes = [400] * 50 + [1, 2] * 1000
+    good = random.binomial(sizes, random.beta(3, 2, len(sizes)))
+    counts = [(f"h{i}.example", n, int(k)) for i, (n, k) in enumerate(zip(sizes, good, strict=True))] + [("bad.example", 400, 40)]
+    pages = spark.createDataFrame(counts, "host string, n int, k int").selectExpr("host", "explode(sequence(1, n)) AS i", "k")
+    got = {row.host: row for row in host_reputations(pages.selectExpr("host", "int(i <= k) AS good")).collect()}
+    assert 0.1 < got["bad.example"].good_share < 0.12 and got["bad.example"].good_upper < 0.15
+
+
 def test_each_source_meets_its_target(docs):
     rows = mixed_sources(docs, Mix(weights=(3, 1), share=1.2)).collect()
     assert len(rows) == docs.count() and all(0 <= row.taken <= 2 * row.size for row in rows)
