@@ -139,12 +139,13 @@ def _places(patterns: list[tuple[int, tuple[int, ...]]]) -> np.ndarray:
     return np.array(sorted(rows), dtype=np.int64).reshape(-1, 4)
 
 
-def packed(pieces: DataFrame, limit: int = 4096, rows_per_group: int = 1_000_000) -> DataFrame:
+def packed(pieces: DataFrame, limit: int = 4096, rows_per_group: int = 5_000) -> DataFrame:
     """`pieces` with sequence_id and offset; no sequence is longer than `limit`, and its pieces lie without gaps.
 
     `pieces` has doc_id, start and length (1 to `limit`), and any other columns,
     which are kept; it is read several times, so pass a written table. Repeated rows
-    are pieces of their own. An empty table gives no rows.
+    are pieces of their own. An empty table gives no rows. Pieces of one length are
+    ranked in groups of up to about `rows_per_group`, 80 MB of token ids at most.
     """
     groups = -(-pieces.count() // rows_per_group) or 1
     salted = pieces.withColumn("_salt", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))

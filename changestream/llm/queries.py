@@ -67,14 +67,15 @@ def near_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where each piece of every tokenized document lies in the training sequences."""
-    return packed_texts(_table(spark, tables_dir, "documents"))
+    """Where each piece of every tokenized document lies in the training sequences, with a checksum of its token ids."""
+    pieces = packed_texts(_table(spark, tables_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", "doc_tokens", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def packed_texts(docs: DataFrame) -> DataFrame:
-    """The packed pieces of `docs` with a checksum of their token ids."""
+    """The packed pieces of `docs` with their token ids."""
     pieces = token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return packed(written(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces"))
+    return packed(written(pieces, "pieces"))
 
 
 def documents_without_earlier_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

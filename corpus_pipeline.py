@@ -50,7 +50,7 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def packed_into_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where each piece of the tokenized documents lies in the training sequences."""
+    """The token ids of the documents in pieces, each with its sequence and its offset there."""
     return packed_texts(docs)
 
 

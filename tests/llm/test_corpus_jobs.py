@@ -1,13 +1,16 @@
 """Each job on small tables made up for the test, with odd rows, against plain Python."""
 
 import hashlib
+import itertools
 import os
 import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+import corpus_pipeline
 from changestream.llm.approximate_search import near_top_k
 from changestream.llm.chat_template import CONTROL, Template, TemplateError, formatted_conversations, generated_text, read_turns
 from changestream.llm.chunk_duplicates import without_repeated_chunks
@@ -16,7 +19,7 @@ from changestream.llm.exact_search import exact_top_k
 from changestream.llm.host_reputation import UrlRule, host_reputations, judged_pages
 from changestream.llm.language_id import Training, identified, trained
 from changestream.llm.near_duplicates import near_duplicate_groups
-from changestream.llm.packing import packed, packing_patterns, token_pieces
+from changestream.llm.packing import END_ID, packed, packing_patterns, token_pieces
 from changestream.llm.source_mixing import Mix, mixed_sources
 from changestream.llm.stages import written
 from changestream.llm.suffix_duplicates import without_earlier_passages
@@ -138,6 +141,20 @@ def test_packed_pieces_hold_every_token_once(docs):
     assert sum(n * sum(p) for n, p in packing_patterns({4000: 2, 100: 1, 90: 3, 6: 50}, 4096)) == 8000 + 100 + 270 + 300
 
 
+def test_the_last_stage_yields_training_sequences(spark, docs):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    _, stage = corpus_pipeline.STAGES[-1]
+    sequences, texts = {}, {}
+    for row in sorted(stage(spark, docs, "").collect(), key=lambda row: (row.sequence_id, row.offset)):
+        sequences[row.sequence_id] = sequences.get(row.sequence_id, b"") + row.ids
+        texts.setdefault(row.doc_id, []).append((row.start, row.sequence_id, row.offset, row.length))
+    assert max(map(len, sequences.values())) <= 4 * 4096
+    for doc in docs.collect():
+        ids = b"".join(sequences[sequence][4 * offset : 4 * (offset + length)] for _, sequence, offset, length in sorted(texts[doc.doc_id]))
+        words = [tokenizer.encode(word, add_special_tokens=False).ids for word in (doc.text or "").split()]
+        assert np.frombuffer(ids, dtype="<u4").tolist() == [*itertools.chain(*words), END_ID]
+
+
 def test_searches_match_brute_force(spark):
     random = np.random.default_rng(0)
     vectors = {i: v.tolist() for i, v in enumerate(random.standard_normal((300, 16)))}
