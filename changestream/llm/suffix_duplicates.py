@@ -12,6 +12,10 @@ whole corpus at once:
 3. There the suffixes are put in order, and the previous and next smaller owner in
    that order give each its longest match in an earlier document. What has a match
    of `length` bytes is covered.
+
+A hash that very many documents have would bring all their stretches into one bucket.
+The strings of such stretches are compared one by one instead, each in the bucket of
+its own hash, and of those that repeat within a batch only the first is sent there.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ _GRAM = 20
 _SLICE = 1 << 20
 _BUCKET_TEXT = 4 << 20
 _LOW = 2**32 - 1
+#: Stretches of a hash that more documents have are compared string by string.
+_MOST_COPIES = 1000
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -94,7 +100,7 @@ def _repeated_keys(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     return sent.groupBy("bucket").applyInArrow(repeated, "doc_id long, key int")
 
 
-_KINDS = {"key": pa.int32(), "owner": pa.int64(), "start": pa.int32(), "count": pa.int32()}
+_KINDS = {"key": pa.int32(), "string": pa.int64(), "owner": pa.int64(), "start": pa.int32(), "count": pa.int32()}
 
 
 def _block(parts: list[tuple[int, dict[str, np.ndarray]]], names: Sequence[str]) -> pa.RecordBatch:
@@ -164,10 +170,52 @@ def has_earlier_match(data: np.ndarray, owner: np.ndarray, depth: int) -> np.nda
     return out
 
 
-def _covered(docs: DataFrame, repeated: DataFrame, length: int, buckets: int) -> DataFrame:
-    """(doc_id, start, end) of bytes with an earlier match of `length` bytes; spans may touch and overlap."""
-    by_doc = repeated.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+def _common_keys(by_doc: DataFrame) -> np.ndarray:
+    """The keys that more than `_MOST_COPIES` documents have."""
+    counts = by_doc.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("copies"))
+    return counts.where(F.col("copies") > _MOST_COPIES).select("key").toArrow()["key"].to_numpy()
+
+
+def _has_smaller_owner(content: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Whether the same content also occurs with a smaller owner."""
+    order = np.lexsort((owner, content))
+    leads = np.append(True, content[order][1:] != content[order][:-1])[: len(order)]
+    first_owner = owner[order][np.maximum.accumulate(np.where(leads, np.arange(len(order)), 0))]
+    out = np.zeros(len(order), dtype=bool)
+    out[order] = owner[order] > first_owner
+    return out
+
+
+def _runs(at: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index and length of each run of neighbouring places with the same value."""
+    first = np.flatnonzero(np.append(True, (np.diff(at) != 1) | (value[1:] != value[:-1]))[: len(at)])
+    return first, np.diff(np.append(first, len(at)))
+
+
+def _strings_apart(data, offsets, ids, text, start, count, length, buckets):
+    """Blocks of the single strings of stretches: below 0 those with an earlier match among them, from `buckets` on the others."""
+    at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+    text = np.repeat(text, count)
+    string, owner, place = SubstringHashes(data).of(at, at + length), ids[text], at - offsets[text]
+    none = np.zeros(0, dtype=np.int64)
+    settled = _has_smaller_owner(string, owner)
+    if settled.any():
+        run, size = _runs(at[settled], text[settled])
+        columns = {"owner": owner[settled][run], "start": place[settled][run], "count": size}
+        yield -1 - int(string[0] % np.uint64(buckets)), {"key": none, "string": none, **columns}
+    string, owner, place, at = string[~settled], owner[~settled], place[~settled], at[~settled]
+    run, size = _runs(at, string)
+    for bucket, own in by_bucket(string[run], buckets, {"owner": owner[run], "start": place[run], "count": size}):
+        yield buckets + bucket, {**own, "key": none, "string": own["key"]}
+
+
+def _covered(docs: DataFrame, by_doc: DataFrame, length: int, buckets: int) -> DataFrame:
+    """(doc_id, start, end) of bytes with an earlier match of `length` bytes; spans may touch and overlap.
+
+    `by_doc` has the repeated keys of each document (doc_id, keys).
+    """
     with_text = docs.select("doc_id", "text").join(by_doc, "doc_id")
+    common = docs.sparkSession.sparkContext.broadcast(_common_keys(by_doc))
 
     def send(batches):
         for batch in batches:
@@ -178,23 +226,29 @@ def _covered(docs: DataFrame, repeated: DataFrame, length: int, buckets: int) ->
                 wanted = (np.repeat(np.arange(len(own)), np.diff(own.offsets.to_numpy())) << 32) | (own.flatten().to_numpy().astype(np.int64) & _LOW)
                 hit = np.isin((text << 32) | (key & np.uint64(_LOW)).astype(np.int64), wanted)
                 key, text, start, count = key[hit], text[hit], start[hit], count[hit]
+                apart = np.isin(key.astype(np.uint32).view(np.int32), common.value)
+                parts = []
+                if apart.any():
+                    parts += _strings_apart(data, offsets, ids[first:], text[apart], start[apart], count[apart], length, buckets)
+                    key, text, start, count = key[~apart], text[~apart], start[~apart], count[~apart]
+                pieces = [b""] * len(parts)
                 columns = {"owner": ids[first + text], "start": start - offsets[text], "count": count, "lo": start, "hi": start + count + length - 1}
-                parts = list(by_bucket(key, buckets, columns))
-                pieces = [b"".join([data[a:b].tobytes() for a, b in zip(own["lo"], own["hi"], strict=True)]) for _, own in parts]
+                for bucket, own in by_bucket(key, buckets, columns):
+                    parts.append((bucket, {**own, "string": own["key"][:0]}))
+                    pieces.append(b"".join([data[a:b].tobytes() for a, b in zip(own["lo"], own["hi"], strict=True)]))
                 yield _block(parts, tuple(_KINDS)).append_column("pieces", pa.array(pieces, pa.binary()))
 
-    def covered(block: pa.Table) -> pa.Table:
-        key, owner, start, count = (joined(block[name]) for name in ("key", "owner", "start", "count"))
+    def covered(bucket: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
+        key, string, owner, start, count = (joined(block[name]) for name in _KINDS)
+        ends_at = start + count + length - 1
+        if not 0 <= bucket[0].as_py() < buckets:
+            found = _has_smaller_owner(string, owner) if bucket[0].as_py() >= 0 else np.ones(len(owner), dtype=bool)
+            return pa.table({"doc_id": owner[found], "start": start[found], "end": ends_at[found].astype(np.int32)})
         data = np.frombuffer(b"".join(block["pieces"].to_pylist()), dtype=np.uint8)
         ends = np.cumsum(count.astype(np.int64) + length - 1)
         begins = ends - count - length + 1
-        content = SubstringHashes(data).of(begins, ends)
-        order = np.lexsort((owner, content))
-        leads = np.append(True, content[order][1:] != content[order][:-1])
-        first_owner = owner[order][np.maximum.accumulate(np.where(leads, np.arange(len(order)), 0))]
-        whole = np.zeros(len(order), dtype=bool)
-        whole[order] = owner[order] > first_owner
-        spans = [(owner[whole], start[whole], start[whole] + count[whole] + length - 1)]
+        whole = _has_smaller_owner(SubstringHashes(data).of(begins, ends), owner)
+        spans = [(owner[whole], start[whole], ends_at[whole])]
 
         left = np.flatnonzero(~whole)
         _, group, sizes = np.unique(key[left], return_inverse=True, return_counts=True)
@@ -204,7 +258,7 @@ def _covered(docs: DataFrame, repeated: DataFrame, length: int, buckets: int) ->
         doc_id, lo, hi = (np.concatenate(x) for x in zip(*spans, strict=True))
         return pa.table({"doc_id": doc_id, "start": lo.astype(np.int32), "end": hi.astype(np.int32)})
 
-    schema = "bucket int, key array<int>, owner array<long>, start array<int>, count array<int>, pieces binary"
+    schema = "bucket int, key array<int>, string array<long>, owner array<long>, start array<int>, count array<int>, pieces binary"
     blocks = with_text.mapInArrow(send, schema)
     return blocks.groupBy("bucket").applyInArrow(covered, "doc_id long, start int, end int")
 
@@ -251,5 +305,6 @@ def without_earlier_passages(docs: DataFrame, length: int = 50, keep: Sequence[s
     """
     known = docs.where("doc_id is not null")
     buckets = bucket_count(known, _BUCKET_TEXT)
-    covered = written(_covered(known, _repeated_keys(known, length, buckets), length, buckets), "covered-spans")
+    by_doc = _repeated_keys(known, length, buckets).groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    covered = written(_covered(known, written(by_doc, "repeated-keys"), length, buckets), "covered-spans")
     return without_spans(docs, covered, keep=keep)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from changestream.llm import suffix_duplicates
 from changestream.llm.approximate_search import near_top_k
 from changestream.llm.chat_template import CONTROL, Template, TemplateError, formatted_conversations, generated_text, read_turns
 from changestream.llm.chunk_duplicates import without_repeated_chunks
@@ -23,6 +24,7 @@ from changestream.llm.packing import END_ID, packed, packing_patterns, token_pie
 from changestream.llm.source_mixing import Mix, mixed_sources
 from changestream.llm.stages import written
 from changestream.llm.suffix_duplicates import without_earlier_passages
+from changestream.llm.words import SubstringHashes
 
 WORDS = [a + b for a in "ba de fi go ku lam mor nes".split() for b in "ra sel ti von xi zu".split()]
 
@@ -64,7 +66,7 @@ def test_a_long_chain_is_one_component(spark):
     assert got == {**dict.fromkeys(range(1, 41), 1), 50: 50, 60: 50}
 
 
-def test_earlier_passages_match_brute_force(docs):
+def _without_earlier_strings(docs):
     seen, want = set(), {}
     for row in sorted(docs.collect()):
         data = (row.text or "").encode()
@@ -76,8 +78,28 @@ def test_earlier_passages_match_brute_force(docs):
         seen.update(own)
         left = bytes(b for b, g in zip(data, gone, strict=False) if not g)
         want[row.doc_id] = (len(data), int(gone.sum()), int((np.diff(gone.astype(int), prepend=0) == 1).sum()), left)
+    return want
+
+
+def test_earlier_passages_match_brute_force(docs):
     got = {row.doc_id: (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) for row in without_earlier_passages(docs).collect()}
-    assert got == want
+    assert got == _without_earlier_strings(docs)
+
+
+def test_a_passage_of_very_many_documents_does_not_meet_in_one_task(spark, monkeypatch):
+    """Made-up documents around one passage, some with a long run of one character or of two."""
+
+    class FewBytes(SubstringHashes):
+        def __init__(self, data):
+            assert len(data) < 100_000, f"{len(data)} bytes of text in one task"
+            SubstringHashes.__init__(self, data)
+
+    monkeypatch.setattr(suffix_duplicates, "SubstringHashes", FewBytes)
+    passage, odd = _prose(2, 70), ("-" * 90, "=-" * 60)
+    rows = [(i * 7919 % 3001, f"{_prose(100 + i, 12)} {passage[i % 3 :]}{odd[i % 2]} {_prose(9000 + i, 12)}") for i in range(3000)]
+    many = written(spark.createDataFrame(rows, "doc_id long, text string").repartition(6), "test-many")
+    got = {row.doc_id: (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) for row in without_earlier_passages(many).collect()}
+    assert got == _without_earlier_strings(many)
 
 
 def test_shared_passages_go_from_later_documents_only(docs):
