@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changestream.llm.language_id import UNKNOWN, identified
-from changestream.llm.near_duplicates import near_duplicate_groups
+from changestream.llm.near_duplicates import NearDuplicates, near_duplicate_groups
 from changestream.llm.queries import language_model, packed_texts
 from changestream.llm.source_mixing import mixed_sources
 from changestream.llm.stages import written
@@ -14,6 +14,8 @@ from changestream.llm.suffix_duplicates import without_earlier_passages
 
 #: A document that the model gives no language this probability has none that it knows.
 LEAST_SCORE = 0.4
+#: Texts with this share of common shingles are copies; their sketches may differ in more bits than closer ones.
+COPIES = NearDuplicates(percent=80, differing_bits=32)
 
 
 def in_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -25,7 +27,7 @@ def in_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    copies = near_duplicate_groups(docs).where("not kept").select("doc_id")
+    copies = near_duplicate_groups(docs, COPIES).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

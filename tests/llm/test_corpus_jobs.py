@@ -60,6 +60,16 @@ def test_near_duplicates_match_brute_force(docs):
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_the_corpus_keeps_one_of_texts_that_share_four_fifths(spark):
+    """Made-up pairs: one of 100 words and the same with two words replaced share 86 of 106 shingles."""
+    rows = []
+    for i in range(20):
+        words = [f"w{i}x{k}" for k in range(100)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words[:30], "EDIT", *words[31:70], "EDIT", *words[71:]]))]
+    left = corpus_pipeline.one_of_each_group(spark, written(spark.createDataFrame(rows, "doc_id long, text string"), "test-pairs"), "")
+    assert sorted(row.doc_id for row in left.collect()) == list(range(0, 40, 2))
+
+
 def test_a_long_chain_is_one_component(spark):
     links = spark.range(1, 40).selectExpr("id AS a", "id + 1 AS b").union(spark.createDataFrame([(7, 7), (50, 60)], "a long, b long"))
     got = {row.node: row.component for row in connected_components(links).collect()}
