@@ -13,6 +13,7 @@ from changestream.llm.chunk_duplicates import without_repeated_chunks
 from changestream.llm.exact_search import exact_top_k
 from changestream.llm.host_reputation import UrlRule, judged_pages, url_path
 from changestream.llm.language_id import LanguageModel, identified, labelled_sample, trained
+from changestream.llm.line_duplicates import without_repeated_lines
 from changestream.llm.near_duplicates import near_duplicate_groups
 from changestream.llm.packing import packed, token_pieces
 from changestream.llm.source_mixing import mixed_sources
@@ -107,6 +108,12 @@ def documents_without_repeated_chunks(spark: SparkSession, tables_dir: str) -> D
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.col("kept").cast("string").alias("text"))
 
 
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of every document an earlier one has, and a digest of what is left."""
+    left = without_repeated_lines(_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Digests of each conversation's turns and learned text, both read back from its formatted text."""
     read = formatted_conversations(turns).withColumn("turns", read_turns(F.col("formatted")))
