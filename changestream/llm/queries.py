@@ -16,6 +16,7 @@ from changestream.llm.language_id import LanguageModel, identified, labelled_sam
 from changestream.llm.line_duplicates import without_repeated_lines
 from changestream.llm.near_duplicates import near_duplicate_groups
 from changestream.llm.packing import packed, token_pieces
+from changestream.llm.ranked_search import ranked_documents
 from changestream.llm.source_mixing import mixed_sources
 from changestream.llm.stages import written
 from changestream.llm.suffix_duplicates import without_earlier_passages
@@ -114,6 +115,11 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def documents_for_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, to be looked through for leaked items."""
+    return ranked_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Digests of each conversation's turns and learned text, both read back from its formatted text."""
     read = formatted_conversations(turns).withColumn("turns", read_turns(F.col("formatted")))
