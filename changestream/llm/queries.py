@@ -20,6 +20,7 @@ from changestream.llm.ranked_search import ranked_documents
 from changestream.llm.source_mixing import mixed_sources
 from changestream.llm.stages import written
 from changestream.llm.suffix_duplicates import without_earlier_passages
+from changestream.llm.token_alignment import aligned_documents
 
 #: Which parts of the web the crawl keeps or leaves out by decision, whatever their reputation.
 URL_RULES = (
@@ -120,6 +121,13 @@ def documents_for_benchmark_items(spark: SparkSession, tables_dir: str) -> DataF
     return ranked_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
 
 
+def documents_in_two_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer align in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizers = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return aligned_documents(_table(spark, tables_dir, "documents"), *tokenizers)
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Digests of each conversation's turns and learned text, both read back from its formatted text."""
     read = formatted_conversations(turns).withColumn("turns", read_turns(F.col("formatted")))
