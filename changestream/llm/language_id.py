@@ -196,11 +196,12 @@ def identified(docs: DataFrame, model: LanguageModel | None, keep: Sequence[str]
                 best = np.where(letters, languages[pooled.argmax(axis=1)], UNKNOWN)
                 score = np.where(letters, np.clip(pooled.max(axis=1), 0, 1), 0.0)
                 own = batch.slice(first, len(pooled))
-                columns = [own.column(0), pa.array(best, pa.string()), pa.array(score), *own.columns[3:]]
+                kept = [own.column(name if name == "text" else f"kept_{name}") for name in keep]
+                columns = [own.column(0), pa.array(best, pa.string()), pa.array(score), *kept]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang_pred", "score", *keep])
 
     others = "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in keep)
-    rows = docs.select("doc_id", "text", has_letter(F.col("text")).alias("letters"), *[F.col(name).alias(f"kept_{name}") for name in keep])
+    rows = docs.select("doc_id", "text", has_letter(F.col("text")).alias("letters"), *[F.col(name).alias(f"kept_{name}") for name in keep if name != "text"])
     return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double" + others)
 
 

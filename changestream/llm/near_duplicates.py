@@ -9,8 +9,8 @@ Documents with equal sets are one representative from the start. In each
 bucket, members are first compared only with the bucket's hub, the member that
 shares the most buckets with others, which in a family of edited copies is the
 original. Only families that this leaves in several components are compared
-further: their members are spread over cells of bounded size, and each cell
-returns at most one link per document and component, never all pairs.
+further: their members are spread over cells of bounded size. Each cell
+joins the components of its own members and returns only the links which did that.
 """
 
 from __future__ import annotations
@@ -48,6 +48,8 @@ class NearDuplicates:
 
 
 _BLOCK = 4096
+#: Documents on each side that are compared at once.
+_ROWS = 512
 
 
 @cache
@@ -232,26 +234,61 @@ def _links_within_families(
 
     def compare(cell: pa.Table) -> pa.Table:
         ids, component, own, lo, hi = (cell[c].to_numpy() for c in ("doc_id", "component", "own", "lo", "hi"))
-        left, right = np.flatnonzero(own == lo), np.flatnonzero(own == hi)
+        sides = [np.flatnonzero(own == block) for block in (lo, hi)]
         sketch = np.stack([cell["sketch_a"].to_numpy(), cell["sketch_b"].to_numpy()], axis=1)
-        alike = np.zeros((len(left), len(right)), dtype=bool)
-        for i, row in enumerate(left):
-            alike[i] = np.bitwise_count(sketch[right] ^ sketch[row]).sum(axis=1) <= settings.differing_bits
-        alike &= component[left][:, None] != component[right][None, :]
-        left, right, alike = left[alike.any(axis=1)], right[alike.any(axis=0)], alike[alike.any(axis=1)][:, alike.any(axis=0)]
-        if not alike.size:
-            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-        sets = {row: _set_of(cell["text"][int(row)], settings.words) for row in np.union1d(left, right)}
-        both = common_counts([sets[row] for row in left], [sets[row] for row in right])
-        sizes = np.array([len(sets[row]) for row in left])[:, None] + np.array([len(sets[row]) for row in right])[None, :]
-        x, y = np.nonzero(alike & (100 * both >= settings.percent * (sizes - both)))
-        x, y = left[x], right[y]
-        _, first = np.unique(np.stack([x, component[y]]), axis=1, return_index=True)
-        return pa.table({"a": ids[x[first]], "b": ids[y[first]]})
+        joined = JoinedComponents(component)
+        sets = cache(lambda row: _set_of(cell["text"][row], settings.words))
+        for first in range(0, len(sides[0]), _ROWS):
+            for second in range(first if lo[0] == hi[0] else 0, len(sides[1]), _ROWS):
+                left, right = sides[0][first : first + _ROWS], sides[1][second : second + _ROWS]
+                alike = np.bitwise_count(sketch[left][:, None] ^ sketch[right]).sum(axis=2) <= settings.differing_bits
+                alike &= joined.component[left][:, None] != joined.component[right]
+                rows, columns = alike.any(axis=1), alike.any(axis=0)
+                if not rows.any():
+                    continue
+                left, right, alike = left[rows], right[columns], alike[rows][:, columns]
+                mine, theirs = [sets(int(row)) for row in left], [sets(int(row)) for row in right]
+                both = common_counts(mine, theirs)
+                sizes = np.array([len(own) for own in mine])[:, None] + np.array([len(own) for own in theirs])
+                x, y = np.nonzero(alike & (100 * both >= settings.percent * (sizes - both)))
+                joined.add(left[x], right[y])
+        x, y = np.array(joined.links, dtype=np.int64).reshape(-1, 2).T
+        return pa.table({"a": ids[x], "b": ids[y]})
 
     return cells.groupBy("family", "lo", "hi").applyInArrow(compare, "a long, b long")
 
 
+class JoinedComponents:
+    """Rows with a component each, which links join; only links that join two components are kept."""
+
+    def __init__(self, component: np.ndarray):
+        self.component = np.unique(component, return_inverse=True)[1]
+        self.links: list[tuple[int, int]] = []
+
+    def add(self, x: np.ndarray, y: np.ndarray) -> None:
+        """Joins the components of the rows `x` with those of `y`, pair by pair."""
+        while True:
+            apart = self.component[x] != self.component[y]
+            x, y = x[apart], y[apart]
+            if not len(x):
+                return
+            # One link for each component; every component that has a link is joined with another one.
+            chosen = np.unique(self.component[x], return_index=True)[1]
+            root = np.arange(self.component.max() + 1)
+            for row, other in zip(x[chosen].tolist(), y[chosen].tolist(), strict=True):
+                a, b = self.component[row], self.component[other]
+                while root[a] != a:
+                    a = root[a]
+                while root[b] != b:
+                    b = root[b]
+                if a != b:
+                    root[max(a, b)] = min(a, b)
+                    self.links.append((row, other))
+            while (root[root] != root).any():
+                root = root[root]
+            self.component = root[self.component]
+
+
 def _set_of(text: pa.Scalar, words: int) -> np.ndarray:
     data = np.frombuffer(text.as_buffer(), dtype=np.uint8)
     return np.unique(shingle_hashes(data, np.array([0, len(data)]), words)[0])
