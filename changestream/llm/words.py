@@ -44,34 +44,72 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+#: Strings are hashed as polynomials over the whole numbers modulo this prime, with two bases.
+_PRIME = 2**31 - 1
+_BASES = (0x3C6EF372, 0x5BE0CD19)
+
+
+def _reduced(x: np.ndarray) -> np.ndarray:
+    """Whole numbers below 2^62 modulo the prime."""
+    for _ in range(2):
+        x = (x & np.uint64(_PRIME)) + (x >> np.uint64(31))
+    return np.minimum(x, x - np.uint64(_PRIME))  # below zero wraps around to a large number
+
+
 @cache
-def _byte_values() -> np.ndarray:
-    """A random value for each byte; A-Z have those of a-z."""
-    values = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
+def _byte_values(lower: bool) -> np.ndarray:
+    """A random value for each byte; with `lower`, A-Z have those of a-z."""
+    values = np.random.default_rng(5).choice(_PRIME - 1, 256, replace=False).astype(np.uint64) + np.uint64(1)
+    if lower:
+        values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
     return values
 
 
 #: Powers are kept for runs of bytes below this size; longer ones, of a single long text, are computed anew.
-_USUAL_BITS = 22
-_BASE = 0x9E3779B97F4A7C15
+_USUAL_BITS = 21
 
 
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first n powers of an odd base modulo 2^64, and of its inverse."""
-    size = 1 << max(_USUAL_BITS, int(n).bit_length())
-    up, down = _powers(size) if size == 1 << _USUAL_BITS else _powers.__wrapped__(size)
-    return up[:n], down[:n]
+def _powers_of(base: int, size: int) -> np.ndarray:
+    out = np.ones(size, dtype=np.uint64)
+    n = 1
+    while n < size:
+        more = min(n, size - n)
+        out[n : n + more] = _reduced(out[:more] * np.uint64(pow(base, n, _PRIME)))
+        n += more
+    return out
 
 
 @cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    out = []
-    for base in (_BASE, pow(_BASE, -1, 2**64)):
-        x = np.full(size, base, dtype=np.uint64)
-        x[0] = 1
-        out.append(np.multiply.accumulate(x))
-    return out[0], out[1]
+def _powers(size: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each base, its first powers and those of its inverse."""
+    return [(_powers_of(base, size), _powers_of(pow(base, -1, _PRIME), size)) for base in _BASES]
+
+
+class SubstringHashes:
+    """Hashes of any substrings of a run of bytes; equal strings have equal hashes wherever they start."""
+
+    def __init__(self, data: np.ndarray, lower: bool = False):
+        size = 1 << max(_USUAL_BITS, len(data).bit_length())
+        powers = _powers(size) if size == 1 << _USUAL_BITS else _powers.__wrapped__(size)
+        values = _byte_values(lower)[data]
+        self.sides = []
+        for up, down in powers:
+            sums = np.zeros(len(data) + 1, dtype=np.uint64)
+            np.cumsum(_reduced(values * up[: len(data)]), out=sums[1:])
+            self.sides.append((sums, down))
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return self._hash([_reduced(sums[ends] - sums[starts]) * down[starts] for sums, down in self.sides], (ends - starts).astype(np.uint64))
+
+    def of_length(self, length: int) -> np.ndarray:
+        """The hash of the string of this length at every place where one starts."""
+        n = max(len(self.sides[0][0]) - length, 0)
+        return self._hash([_reduced(sums[length:] - sums[:n]) * down[:n] for sums, down in self.sides] if n else [np.zeros(0, np.uint64)] * 2, np.uint64(length))
+
+    @staticmethod
+    def _hash(products: list[np.ndarray], length: np.ndarray | np.uint64) -> np.ndarray:
+        one, other = map(_reduced, products)
+        return mixed((one | (other << np.uint64(31))) + (length << np.uint64(32)))
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,33 +124,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     begins[inner] = ~gap[inner]
     ends[inner - 1] = ~gap[inner - 1]
     first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-    up, down = powers(len(data))
-    total = np.cumsum(_byte_values()[data] * up)
-    words = total[last]
-    words[first > 0] -= total[first[first > 0] - 1]
-    return mixed(words * down[first]), np.searchsorted(first, offsets)
-
-
-@cache
-def _exact_byte_values() -> np.ndarray:
-    return np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-
-
-class SubstringHashes:
-    """Hashes of any substrings of a run of bytes; equal strings have equal hashes wherever they start."""
-
-    def __init__(self, data: np.ndarray):
-        up, self.down = powers(len(data) + 1)
-        self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_exact_byte_values()[data] * up[:-1], out=self.sums[1:])
-
-    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mixed((self.sums[ends] - self.sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
-
-    def of_length(self, length: int) -> np.ndarray:
-        """The hash of the string of this length at every place where one starts."""
-        n = len(self.sums) - length
-        return mixed((self.sums[length:] - self.sums[:n]) * self.down[:n] + np.uint64(length)) if n > 0 else self.sums[:0]
+    return SubstringHashes(data, lower=True).of(first, last + 1), np.searchsorted(first, offsets)
 
 
 def shingle_hashes(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
