@@ -61,14 +61,15 @@ def _with_partitions(summary_rows: DataFrame) -> DataFrame:
     )
 
 
-def _by_date(summary_rows: DataFrame) -> DataFrame:
-    """Each date in one task, to avoid small files; Spark may split a date with very many sites."""
-    return _with_partitions(summary_rows).hint("rebalance", SUMMARY_PARTITION_COLUMN)
+def _by_hour(summary_rows: DataFrame) -> DataFrame:
+    """Each hour in one task, so that it is one file, and the hours spread over as many tasks as there are cores."""
+    tasks = summary_rows.sparkSession.sparkContext.defaultParallelism
+    return _with_partitions(summary_rows).repartition(tasks, SUMMARY_PARTITION_COLUMN, SUMMARY_HOUR_COLUMN)
 
 
 def replace_summary(summary_rows: DataFrame, summary: Table) -> None:
     """Replaces the whole summary table with `summary_rows`."""
-    summary.replace(_by_date(summary_rows), partition_by=(SUMMARY_PARTITION_COLUMN, SUMMARY_HOUR_COLUMN))
+    summary.replace(_by_hour(summary_rows), partition_by=(SUMMARY_PARTITION_COLUMN, SUMMARY_HOUR_COLUMN))
 
 
 def rebuild_summary(spark: SparkSession, raw: Table, summary: Table) -> DataFrame:

@@ -155,10 +155,10 @@ def test_hour_refresh_can_empty_a_day(spark, tables):
 
 def test_rebuild_plan_has_two_exchanges_and_no_python(spark, data_root):
     from changestream.operators.activity import hourly_edit_counts as counts
-    from changestream.plans.summary import _by_date
+    from changestream.plans.summary import _by_hour
 
     raw = spark.read.parquet(f"{data_root}/sf0.01/recent_changes.parquet")
-    plan = _by_date(counts(raw))._jdf.queryExecution().executedPlan().toString()
+    plan = _by_hour(counts(raw))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2
     assert "hashpartitioning(event_date" in plan
     assert "Python" not in plan
