@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changestream.operators.activity import hourly_edit_counts
 from changestream.operators.editors import daily_editors, hourly_editor_sketches
+from changestream.operators.retention import editor_retention
 from changestream.operators.sessions import editor_sessions
 from changestream.operators.trends import trending_sites
 from changestream.queries.activity import EVENT_TIME_SQL, HOURLY_EDIT_COUNTS_SQL
@@ -43,6 +44,21 @@ SELECT event_hour, row_number() OVER (PARTITION BY event_hour ORDER BY 24 * edit
 FROM compared WHERE 24 * edit_count > edits_before QUALIFY rank <= 10
 """
 
+# DuckDB: each editor's weeks joined with the first of them.
+EDITOR_RETENTION_SQL = f"""
+WITH weeks AS (
+    SELECT DISTINCT "user", CAST(date_trunc('week', event_time) AS DATE) AS week FROM (
+        SELECT "user", {EVENT_TIME_SQL} AS event_time FROM recent_changes WHERE type = 'edit'
+    ) WHERE "user" IS NOT NULL AND event_time IS NOT NULL
+), firsts AS (
+    SELECT "user", min(week) AS cohort_week FROM weeks GROUP BY "user"
+), sizes AS (
+    SELECT cohort_week, count(*) AS cohort_size FROM firsts GROUP BY cohort_week
+)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INT) AS weeks_later, cohort_size, count(*) AS active_editors
+FROM weeks JOIN firsts USING ("user") JOIN sizes USING (cohort_week) GROUP BY ALL
+"""
+
 
 def sessions_of_editors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every editor's working sessions, split at pauses of more than an hour."""
@@ -59,3 +75,8 @@ def editors_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     hourly = Table(path=f"{new_run_folder(spark, 'daily-editors')}/hourly_editors")
     hourly.replace(hourly_editor_sketches(given(spark, tables_dir, "recent_changes")))
     return daily_editors(hourly.read(spark))
+
+
+def editors_who_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the editors who started in the same week edit again in later weeks."""
+    return editor_retention(given(spark, tables_dir, "recent_changes"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changestream.operators.editors import daily_editors, hourly_editor_sketches
+from changestream.operators.retention import editor_retention
 from changestream.operators.sessions import editor_sessions
 from changestream.operators.trends import changed_counts, trending_sites
 from changestream.queries import editing
@@ -45,13 +46,27 @@ def test_a_very_busy_user_is_aggregated_before_the_shuffle(spark):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize(
-    "query,sql", [(editing.sessions_of_editors, editing.EDITOR_SESSIONS_SQL), (editing.sites_on_the_rise, editing.TRENDING_SITES_SQL)]
+    "query,sql",
+    [
+        (editing.sessions_of_editors, editing.EDITOR_SESSIONS_SQL),
+        (editing.sites_on_the_rise, editing.TRENDING_SITES_SQL),
+        (editing.editors_who_return, editing.EDITOR_RETENTION_SQL),
+    ],
 )
 def test_queries_equal_their_sql(spark, data_root, scale, query, sql):
     tables = f"{data_root}/{scale}"
     assert Counter(rows(query(spark, tables))) == Counter(sql_rows(duck(tables), sql))
 
 
+def test_weeks_begin_on_monday(spark):
+    """2030-03-04 is a Monday."""
+    sunday = DAY - dt.timedelta(microseconds=1)
+    edits = [("ann", sunday, "x"), ("ann", DAY, "x"), ("bob", DAY, "x"), ("bob", DAY + dt.timedelta(days=20), "x"), ("old", "1969-12-31", None)]
+    monday = dt.date(2030, 3, 4)
+    expected = [(monday - dt.timedelta(days=7), 0, 1, 1), (monday - dt.timedelta(days=7), 1, 1, 1), (monday, 0, 1, 1), (monday, 2, 1, 1)]
+    assert Counter(rows(editor_retention(_edits(spark, edits)))) == Counter([*expected, (dt.date(1969, 12, 29), 0, 1, 1)])
+
+
 def _hour(n):
     return DAY + dt.timedelta(hours=n)
 
