@@ -39,9 +39,11 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """Each 64-bit value scrambled one to one, so that every bit depends on all others."""
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return x ^ (x >> np.uint64(33))
+    x = x ^ (x >> np.uint64(33))
+    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+        x *= np.uint64(factor)
+        x ^= x >> np.uint64(33)
+    return x
 
 
 #: Strings are hashed as polynomials over the whole numbers modulo this prime, with two bases.
@@ -49,11 +51,18 @@ _PRIME = 2**31 - 1
 _BASES = (0x3C6EF372, 0x5BE0CD19)
 
 
+def _folded(x: np.ndarray) -> np.ndarray:
+    """Whole numbers below 2^63 as smaller ones, below 2^33, that are the same modulo the prime; changes `x`."""
+    low = x & np.uint64(_PRIME)
+    x >>= np.uint64(31)
+    x += low
+    return x
+
+
 def _reduced(x: np.ndarray) -> np.ndarray:
-    """Whole numbers below 2^62 modulo the prime."""
-    for _ in range(2):
-        x = (x & np.uint64(_PRIME)) + (x >> np.uint64(31))
-    return np.minimum(x, x - np.uint64(_PRIME))  # below zero wraps around to a large number
+    """Whole numbers below 2^63 modulo the prime; changes `x`."""
+    x = _folded(_folded(x))
+    return np.minimum(x, x - np.uint64(_PRIME), out=x)  # below zero wraps around to a large number
 
 
 @cache
@@ -95,21 +104,24 @@ class SubstringHashes:
         self.sides = []
         for up, down in powers:
             sums = np.zeros(len(data) + 1, dtype=np.uint64)
-            np.cumsum(_reduced(values * up[: len(data)]), out=sums[1:])
+            np.cumsum(_folded(values * up[: len(data)]), out=sums[1:])
             self.sides.append((sums, down))
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return self._hash([_reduced(sums[ends] - sums[starts]) * down[starts] for sums, down in self.sides], (ends - starts).astype(np.uint64))
+        return self._hash([_folded(sums[ends] - sums[starts]) * down[starts] for sums, down in self.sides], (ends - starts).astype(np.uint64))
 
     def of_length(self, length: int) -> np.ndarray:
         """The hash of the string of this length at every place where one starts."""
         n = max(len(self.sides[0][0]) - length, 0)
-        return self._hash([_reduced(sums[length:] - sums[:n]) * down[:n] for sums, down in self.sides] if n else [np.zeros(0, np.uint64)] * 2, np.uint64(length))
+        return self._hash([_folded(sums[length:] - sums[:n]) * down[:n] for sums, down in self.sides] if n else [np.zeros(0, np.uint64)] * 2, np.uint64(length))
 
     @staticmethod
     def _hash(products: list[np.ndarray], length: np.ndarray | np.uint64) -> np.ndarray:
         one, other = map(_reduced, products)
-        return mixed((one | (other << np.uint64(31))) + (length << np.uint64(32)))
+        other <<= np.uint64(31)
+        other |= one
+        other += length << np.uint64(32)
+        return mixed(other)
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
