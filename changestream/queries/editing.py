@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from changestream.operators.activity import hourly_edit_counts
 from changestream.operators.editors import daily_editors, hourly_editor_sketches
+from changestream.operators.forecast import week_ahead
 from changestream.operators.retention import editor_retention
 from changestream.operators.sessions import editor_sessions
 from changestream.operators.trends import trending_sites
@@ -14,6 +17,9 @@ from changestream.queries.tables import given
 from changestream.sources.tables import Table
 from changestream.workspace import new_run_folder
 
+#: The first hour of the week to forecast.
+FORECAST_START = datetime(2026, 3, 23, tzinfo=UTC)
+
 # DuckDB: sessions found by looking at each edit and the one before it.
 EDITOR_SESSIONS_SQL = f"""
 WITH edits AS (
@@ -80,3 +86,10 @@ def editors_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def editors_who_return(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many of the editors who started in the same week edit again in later weeks."""
     return editor_retention(given(spark, tables_dir, "recent_changes"))
+
+
+def expected_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many edits each site can expect in every hour of the coming week, from stored hourly counts."""
+    hourly = Table(path=f"{new_run_folder(spark, 'edit-forecast')}/hourly_edit_counts")
+    hourly.replace(hourly_edit_counts(given(spark, tables_dir, "recent_changes")))
+    return week_ahead(hourly.read(spark), FORECAST_START)
