@@ -2,9 +2,12 @@
 
 Vectors are projected on a few Gaussian directions. The squared distance of two
 projections, divided by that of the vectors, then follows a chi-square
-distribution. A kd-tree over the projections hands out a query's neighbours
-nearest first; each is measured on its full vector, and the search stops once a
-vector nearer than those found would most likely have come up already.
+distribution. A kd-tree over the projections hands out leaves nearest first. Of
+these, only rows are measured on their full vectors whose projected distance does
+not already make it unlikely that they are nearer than the neighbours found. The
+search stops once that holds for all rows left.
+
+Queries are taken in small groups of near ones, which need much the same rows.
 
 The largest inner product becomes the smallest distance when each vector gets one
 more component that brings all to the same length.
@@ -13,6 +16,7 @@ more component that brings all to the same length.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,6 +25,7 @@ from pyspark.sql import functions as F
 from changestream.llm.vector_grid import best_of_grid, best_rows, finite
 
 _MOST_FOUND = 2_000_000
+_QUERIES_TOGETHER = 32
 
 
 def chi_square_quantile(p: float, degrees: int) -> float:
@@ -60,53 +65,74 @@ class KdTree:
         self.low = np.array([b.min(axis=0) for b in boxes])
         self.high = np.array([b.max(axis=0) for b in boxes])
 
-    def nearest_leaves(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each place the leaves by the least squared distance that one of their points can have, and those distances."""
+    def least_distances(self, places: np.ndarray) -> np.ndarray:
+        """For each place and leaf the least squared distance that one of the leaf's points can have."""
         distance = np.zeros((len(places), len(self.bounds)))
         for i, place in enumerate(places.T):
             gap = np.maximum(np.maximum(self.low[:, i] - place[:, None], place[:, None] - self.high[:, i]), 0)
             distance += gap * gap
-        order = np.argsort(distance, axis=1)
-        return order, np.take_along_axis(distance, order, axis=1)
+        return distance
 
 
-def project_and_verify(
+def verified(
     ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, directions: int, certainty: float, leaf: int
-):
-    """About the k rows of largest inner product for each query, with exact scores, without the query itself."""
-    empty = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-    if not len(rows) or not len(queries):
-        return empty
-    squares = np.einsum("ij,ij->i", rows, rows)
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Positions of some queries and of the rows measured for them, with the inner products of all their pairs.
+
+    A query's product with itself is -inf. Among each query's products are those of about its k best rows.
+    """
+    squares, own_squares = np.einsum("ij,ij->i", rows, rows), np.einsum("ij,ij->i", queries, queries)
     top = squares.max()
     random = np.random.default_rng(3).standard_normal((rows.shape[1] + 1, directions))
     points = rows @ random[:-1] + np.sqrt(np.maximum(top - squares, 0))[:, None] * random[-1]
-    tree = KdTree(points, leaf)
-    rows, ids = np.ascontiguousarray(rows[tree.order]), ids[tree.order]
+    places = queries @ random[:-1]
+    tree, groups = KdTree(points, leaf), KdTree(places, _QUERIES_TOGETHER)
+    points, rows = points[tree.order], rows[tree.order]
+    lengths = np.einsum("ij,ij->i", points, points)
     limit = chi_square_quantile(certainty, directions)
-    order, least = tree.nearest_leaves(queries @ random[:-1])
-    own_squares = np.einsum("ij,ij->i", queries, queries)
-    best = np.full((len(queries), k), -np.inf)
-    going = np.arange(len(queries))
-    found, size = [], 0
-    for turn in range(order.shape[1]):
-        reach = limit * np.maximum(top + own_squares[going] - 2 * best[going].min(axis=1), 0)
-        going = going[least[going, turn] <= reach]
-        for part in np.unique(order[going, turn]):
-            asking, (lo, hi) = going[order[going, turn] == part], tree.bounds[part]
-            scores = queries[asking] @ rows[lo:hi].T
-            scores[ids[lo:hi] == query_ids[asking][:, None]] = -np.inf
+    for start, end in groups.bounds:
+        group = groups.order[start:end]
+        best = np.full((len(group), k), -np.inf)
+        reach = np.full(len(group), np.inf)
+        least = tree.least_distances(places[group])
+        for part in np.argsort(least.min(axis=0)):
+            if least[:, part].min() > reach.max():
+                break
+            asking = np.flatnonzero(least[:, part] <= reach)
+            if not len(asking):
+                continue
+            (lo, hi), own = tree.bounds[part], places[group[asking]]
+            apart = lengths[lo:hi] - 2 * own @ points[lo:hi].T
+            near = lo + np.flatnonzero((apart <= (reach[asking] - np.einsum("ij,ij->i", own, own))[:, None]).any(axis=0))
+            if not len(near):
+                continue
+            scores = queries[group[asking]] @ rows[near].T
+            measured = tree.order[near]
+            scores[ids[measured] == query_ids[group[asking]][:, None]] = -np.inf
             best[asking] = np.partition(np.concatenate([best[asking], scores], axis=1), -k, axis=1)[:, -k:]
-            query, row = np.nonzero((scores >= best[asking].min(axis=1)[:, None]) & (scores > -np.inf))
-            found.append((asking[query], ids[row + lo], (rows[row + lo] * queries[asking[query]]).sum(axis=1)))
-            size += len(query)
+            reach[asking] = limit * np.maximum(top + own_squares[group[asking]] - 2 * best[asking].min(axis=1), 0)
+            yield group[asking], measured, scores
+
+
+def project_and_verify(
+    ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, directions: int, certainty: float, leaf: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """About the k rows of largest inner product for each query, and some more, with exact scores and without the query itself."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    if not len(rows) or not len(queries):
+        return found[0]
+    least, size = np.full(len(queries), -np.inf), 0
+    for asking, measured, scores in verified(ids, rows, query_ids, queries, k, directions, certainty, leaf):
+        if len(measured) >= k:
+            least[asking] = np.maximum(least[asking], np.partition(scores, -k, axis=1)[:, -k])
+        query, row = np.nonzero((scores >= least[asking][:, None]) & (scores > -np.inf))
+        query, row = asking[query], measured[row]
+        found.append((query_ids[query], ids[row], np.einsum("ij,ij->i", rows[row], queries[query])))
+        size += len(query)
         if size > _MOST_FOUND:
             found = [best_rows(*(np.concatenate(x) for x in zip(*found, strict=True)), k)]
             size = len(found[0][0])
-    if not found:
-        return empty
-    query, row, score = (np.concatenate(x) for x in zip(*found, strict=True))
-    return query_ids[query], row, score
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
 def near_top_k(
