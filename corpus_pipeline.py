@@ -44,10 +44,13 @@ def without_copied_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it, to the nearest whole copy."""
+    """Each document as often as the mix of sources takes it, to the nearest whole copy.
+
+    Rows that repeat a doc_id, or have none, are taken equally often.
+    """
     copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
-    taken = mixed_sources(docs).select("doc_id", copies.alias("copies")).where("copies > 0").dropDuplicates(["doc_id"])
-    repeated = docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    taken = mixed_sources(docs).groupBy(F.col("doc_id").alias("taken_id")).agg(F.max(copies).alias("copies")).where("copies > 0")
+    repeated = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id"))).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(docs.columns)
 
 
