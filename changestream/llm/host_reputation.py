@@ -9,7 +9,7 @@ or none lean on what is known about their neighbours.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,12 +34,40 @@ class Reputation:
 
     least_good: float = 0.5
     deviations: float = 1.645
-    #: Public suffixes of two labels; any other last label is a suffix by itself.
+    #: Public suffixes of several labels, as `public_suffixes` reads them; any other last label is a suffix by itself.
     long_suffixes: Sequence[str] = ("ac.uk", "co.jp", "co.uk", "com.au", "com.br", "org.uk")
     weakest: float = 2.0
     strongest: float = 10_000.0
 
 
+def public_suffixes(lines: Iterable[str]) -> tuple[str, ...]:
+    """The suffixes of several labels in a public suffix list, which has one rule a line and comments after `//`.
+
+    `*.ck` stands for every name under `ck`, and `!www.ck` takes one of them out again.
+    """
+    rules = (line.split()[0] for line in lines if line.strip() and not line.startswith("//"))
+    return tuple(rule for rule in rules if "." in rule)
+
+
+def _last_labels(host: Column, n: int) -> Column:
+    return F.substring_index(host, ".", -n)
+
+
+def _under_suffix(host: Column, suffixes: Sequence[str], more: int) -> Column:
+    """The public suffix of a host with `more` labels before it; an exception decides first, then the longest rule."""
+    by_kind: dict[tuple[bool, int, int], list[str]] = {}
+    for rule in suffixes:
+        name = rule.removeprefix("!").removeprefix("*.")
+        labels = name.count(".") + 1
+        length = labels - 1 if rule.startswith("!") else labels + 1 if rule.startswith("*.") else labels
+        by_kind.setdefault((rule.startswith("!"), length, labels), []).append(name)
+    found = [
+        F.when(_last_labels(host, labels).isin(names), _last_labels(host, length + more))
+        for (_, length, labels), names in sorted(by_kind.items(), reverse=True)
+    ]
+    return F.coalesce(*found, _last_labels(host, 1 + more))
+
+
 def url_host(url: Column) -> Column:
     """Between the first `://` and the next `/`, `?`, `#` or the end, with A-Z lower-cased; else empty."""
     found = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
@@ -82,16 +110,11 @@ def _strength(groups: DataFrame, settings: Reputation) -> tuple[float, float]:
 
 def host_reputations(pages: DataFrame, settings: Reputation = Reputation()) -> DataFrame:
     """(host, good_share, good_upper) for every host of `pages` (host, good), good being 1, 0 or null."""
-    is_long = F.substring_index("host", ".", -2).isin(list(settings.long_suffixes))
-
-    def last(n: int) -> Column:
-        return F.substring_index("host", ".", -n)
-
     hosts = (
         pages.groupBy("host")
         .agg(F.count("good").alias("labels"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
-        .withColumn("domain", F.when(is_long, last(3)).otherwise(last(2)))
-        .withColumn("suffix", F.when(is_long, last(2)).otherwise(last(1)))
+        .withColumn("domain", _under_suffix(F.col("host"), settings.long_suffixes, 1))
+        .withColumn("suffix", _under_suffix(F.col("host"), settings.long_suffixes, 0))
     )
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("labels").alias("labels"), F.sum("good").alias("good"))
     suffixes = domains.groupBy("suffix").agg(F.sum("labels").alias("labels"), F.sum("good").alias("good"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from changestream.llm import approximate_search, queries
+from changestream.llm import approximate_search, host_reputation, queries, stages
 
 ENGLISH = "the river runs past old houses and people walk along it when evening comes with light rain".split()
 GERMAN = "der fluss zieht an alten häusern vorbei und die leute gehen dort am abend bei leichtem regen".split()
@@ -57,6 +57,29 @@ def test_urls_are_judged_by_rules_and_by_the_labels_of_their_documents(spark, ta
     assert got[202][:3] == got[203][:3] == ("", "", None) and got[204][:3] == ("x.com", "/de", None)
 
 
+def test_clean_hosts_do_not_inherit_from_strangers_under_a_listed_suffix(spark):
+    listed = ["// made up for the test", "", "nz", "co.nz", "*.ck", "!www.ck  note", "a.b.example"]
+    suffixes = host_reputation.public_suffixes(listed)
+    assert suffixes == ("co.nz", "*.ck", "!www.ck", "a.b.example")
+    hosts = {"x.good.co.nz": "good.co.nz", "x.y.any.ck": "y.any.ck", "x.www.ck": "www.ck", "x.y.a.b.example": "y.a.b.example", "x.y.nz": "y.nz", "": ""}
+    table = spark.createDataFrame([(host,) for host in hosts], "host string")
+    assert {row.host: row.domain for row in table.select("host", host_reputation._under_suffix(F.col("host"), suffixes, 1).alias("domain")).collect()} == hosts
+
+    pages = [(f"bad{i % 9}.co.nz", 0) for i in range(900)] + [("good.co.nz", 1)] * 3 + [(f"fine{i % 9}.org", 1) for i in range(900)]
+    table = spark.createDataFrame(pages, "host string, good int")
+    apart = host_reputation.host_reputations(table, host_reputation.Reputation(long_suffixes=suffixes))
+    together = host_reputation.host_reputations(table, host_reputation.Reputation(long_suffixes=()))
+    share = [{row.host: row.good_share for row in found.collect()}["good.co.nz"] for found in (apart, together)]
+    assert share[0] > share[1]
+
+
+def test_mixing_keeps_documents_without_an_id(spark):
+    rows = [(None, "one two three", "a", "x"), (None, "four five", "a", "y"), (1, "six seven", "a", "z")]
+    docs = stages.written(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"), "test-ids")
+    mixed = corpus_pipeline.mixed_to_weights(spark, docs, "").collect()
+    assert {row.lang for row in mixed} >= {"x", "y"} and len(mixed) >= 3
+
+
 def test_sources_get_their_share_by_weight(spark, tables):
     docs = _documents(spark, tables)
     size, weight = defaultdict(int), {"books": 5, "code": 2, "web": 1, None: 5}
