@@ -10,8 +10,11 @@ the pieces of that length.
 from __future__ import annotations
 
 import heapq
+import json
+import re
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,46 +22,90 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from changestream.llm.words import text_slices
+
 END_ID = 2
-_MOST_WORDS = 400_000
+#: This much text is looked through for new words at a time.
+_SLICE = 1 << 20
+_MOST_WORDS = 200_000
+_MOST_PARTS = 400_000
 #: A control character with a token of its own, between words that are encoded together.
 _MARK = b"\x01"
 
+#: The steps before merging that cut usual words as `_PARTS` does, once they are in lower case.
+_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": _PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+#: Usual words: Latin letters, digits and ASCII signs without the apostrophe, and without < as special tokens have it.
+_USUAL = re.compile(r"[!-&(-;=-~À-ÖØ-öø-ÿ]+")
+_PARTS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+
 
 class WordTokenizer:
     """Token ids of whole texts as little-endian 32-bit bytes, for tokenizers that never join words over white space.
 
-    Ids are remembered by word, and forgotten when there are too many. New words of a
-    text are encoded together, which is several times faster than one by one.
+    Ids are remembered by word, and forgotten when there are too many. Most new words are
+    known parts in a new order or with other signs around them, so usual words are cut
+    into parts, and only new parts are merged into tokens. The other new words are
+    encoded together, which is several times faster than one by one.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        steps = json.loads(definition)
+        self.cuts_usual_words = (
+            (steps["normalizer"] or {}).get("normalizers") == _NORMALIZERS
+            and (steps["pre_tokenizer"] or {}).get("pretokenizers") == _PRE_TOKENIZERS
+            and all("<" in token["content"] for token in steps["added_tokens"])
+        )
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {code: as_bytes.pre_tokenize_str(chr(code))[0][0] for code in range(0xDF, 0x100)}
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
         (self.mark,) = self._encoded(_MARK)
 
-    def ids(self, text: bytes) -> bytes:
-        words = text.split()
-        try:
-            return b"".join([self.known[word] for word in words])
-        except KeyError:
-            return self._learn(words)
-
-    def _learn(self, words: list[bytes]) -> bytes:
+    def ids(self, texts: Iterable[bytes]) -> list[bytes]:
+        """The ids of each text."""
+        split = [text.split() for text in texts]
+        words = set().union(*split)
         if len(self.known) > _MOST_WORDS:
             self.known.clear()
-        new = list({word for word in words if word not in self.known})
-        plain = [word for word in new if _MARK not in word]
+        self._learn(words.difference(self.known))
+        known = self.known
+        return [b"".join([known[word] for word in own]) for own in split]
+
+    def _learn(self, new: set[bytes]) -> None:
+        if len(self.parts) > _MOST_PARTS:
+            self.parts.clear()
+        others = []
+        for word in new:
+            text = word.decode()
+            if self.cuts_usual_words and _USUAL.fullmatch(text):
+                self.known[word] = b"".join([self.parts.get(part) or self._merged(part) for part in _PARTS.findall(text.lower())])
+            else:
+                others.append(word)
+        if not others:
+            return
+        plain = [word for word in others if _MARK not in word]
         ids = self._encoded(b"".join([word + b" " + _MARK + b" " for word in plain]))
         first = 0
         for word, end in zip(plain, np.flatnonzero(ids == self.mark).tolist(), strict=True):
             self.known[word] = ids[first:end].tobytes()
             first = end + 1
-        for word in set(new) - set(plain):
+        for word in set(others) - set(plain):
             self.known[word] = self._encoded(word).tobytes()
-        return b"".join([self.known[word] for word in words])
+
+    def _merged(self, part: str) -> bytes:
+        tokens = self.model.tokenize(part if part.isascii() else part.translate(self.letters))
+        self.parts[part] = ids = np.array([token.id for token in tokens], dtype="<u4").tobytes()
+        return ids
 
     def _encoded(self, text: bytes) -> np.ndarray:
         return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, dtype="<u4")
@@ -76,19 +123,16 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, limit: int = 4096) -> Dat
         end = np.array([END_ID], dtype="<u4").tobytes()
         schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary())])
         for batch in batches:
-            rows: list[tuple] = []
-            size = 0
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                ids = tokenizer.ids(text.as_buffer().to_pybytes() if text.is_valid else b"") + end
-                total = len(ids) // 4
-                for start in range(0, total, limit):
-                    own = ids[4 * start : 4 * (start + limit)]
-                    rows.append((doc_id.as_py(), start, len(own) // 4, total, own))
-                size += len(ids)
-                if size > 1 << 22:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
-                    rows, size = [], 0
-            if rows:
+            doc_ids = batch.column(0).to_pylist()
+            for first, data, offsets in text_slices(batch.column(1), _SLICE):
+                rows: list[tuple] = []
+                texts = [data[lo:hi].tobytes() for lo, hi in pairwise(offsets.tolist())]
+                for doc_id, ids in zip(doc_ids[first : first + len(texts)], tokenizer.ids(texts), strict=True):
+                    ids += end
+                    total = len(ids) // 4
+                    for start in range(0, total, limit):
+                        own = ids[4 * start : 4 * (start + limit)]
+                        rows.append((doc_id, start, len(own) // 4, total, own))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
 
     return docs.select("doc_id", "text").mapInArrow(pieces, "doc_id long, start long, length long, doc_tokens long, ids binary")

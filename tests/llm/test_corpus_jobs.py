@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -20,7 +21,7 @@ from changestream.llm.exact_search import exact_top_k
 from changestream.llm.host_reputation import UrlRule, host_reputations, judged_pages
 from changestream.llm.language_id import Training, identified, trained
 from changestream.llm.near_duplicates import near_duplicate_groups
-from changestream.llm.packing import END_ID, packed, packing_patterns, token_pieces
+from changestream.llm.packing import END_ID, WordTokenizer, packed, packing_patterns, token_pieces
 from changestream.llm.source_mixing import Mix, mixed_sources
 from changestream.llm.stages import written
 from changestream.llm.suffix_duplicates import without_earlier_passages
@@ -159,6 +160,24 @@ def test_each_source_meets_its_target(docs):
     assert abs(sum(target for _, _, target in by_target) - 1.2 * sum(row.size for row in rows)) < 1
 
 
+def test_word_parts_have_the_ids_of_whole_words():
+    definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    tokenizer, words = Tokenizer.from_str(definition), WordTokenizer(definition)
+    signs = [*"abXY09'<|>!?.$é\u00c9ß÷×中ª²İ\u0301\u00a0\x01", "'s", "don't", "<|endoftext|>"]
+    random = np.random.default_rng(7)
+    texts = ["".join(random.choice(signs, random.integers(1, 9))) for _ in range(2000)]
+    want = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in words.ids([text.encode() for text in texts])] == want
+
+
+def test_new_words_of_known_parts_are_not_merged_again(monkeypatch):
+    words = WordTokenizer(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8"))
+    first = words.ids([b"plain words, twice"])
+    monkeypatch.setattr(words, "model", None)
+    monkeypatch.setattr(words, "tokenizer", None)
+    assert words.ids([b"Plain WORDS, Twice"]) == first and len(words.ids([b"words,plain twice,"])[0]) > 0
+
+
 def test_packed_pieces_hold_every_token_once(docs):
     pieces = written(token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), "test-pieces")
     rows = packed(pieces).collect()
