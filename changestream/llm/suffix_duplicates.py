@@ -35,6 +35,8 @@ from changestream.llm.words import SubstringHashes, text_slices
 _GRAM = 20
 _SLICE = 1 << 20
 _BUCKET_TEXT = 4 << 20
+#: Within a bucket about this much text is compared at a time, which bounds a task's memory.
+_PORTION = 3 << 18
 _LOW = 2**32 - 1
 #: Stretches of a hash that more documents have are compared string by string.
 _MOST_COPIES = 1000
@@ -247,15 +249,7 @@ def _covered(docs: DataFrame, by_doc: DataFrame, length: int, buckets: int) -> D
         data = np.frombuffer(b"".join(block["pieces"].to_pylist()), dtype=np.uint8)
         ends = np.cumsum(count.astype(np.int64) + length - 1)
         begins = ends - count - length + 1
-        whole = _has_smaller_owner(SubstringHashes(data).of(begins, ends), owner)
-        spans = [(owner[whole], start[whole], ends_at[whole])]
-
-        left = np.flatnonzero(~whole)
-        _, group, sizes = np.unique(key[left], return_inverse=True, return_counts=True)
-        left = left[sizes[group] > 1]
-        if len(left):
-            spans.append(_matched(data, begins[left], ends[left], owner[left], start[left], length))
-        doc_id, lo, hi = (np.concatenate(x) for x in zip(*spans, strict=True))
+        doc_id, lo, hi = earlier_matches(data, begins, ends, key, owner, start, length)
         return pa.table({"doc_id": doc_id, "start": lo.astype(np.int32), "end": hi.astype(np.int32)})
 
     schema = "bucket int, key array<int>, string array<long>, owner array<long>, start array<int>, count array<int>, pieces binary"
@@ -263,6 +257,40 @@ def _covered(docs: DataFrame, by_doc: DataFrame, length: int, buckets: int) -> D
     return blocks.groupBy("bucket").applyInArrow(covered, "doc_id long, start int, end int")
 
 
+def _key_portions(key: np.ndarray, sizes: np.ndarray, limit: int) -> list[np.ndarray]:
+    """The places of all keys in portions of about `limit` bytes; equal keys are in one portion, however large."""
+    order = np.argsort(key, kind="stable")
+    before = np.cumsum(sizes[order]) - sizes[order]
+    leads = np.append(True, np.diff(key[order]) != 0)[: len(order)]
+    portion = before[np.maximum.accumulate(np.where(leads, np.arange(len(order)), 0))] // limit
+    return np.split(order, np.flatnonzero(np.diff(portion)) + 1)
+
+
+def earlier_matches(data, begins, ends, key, owner, start, length) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans (owner, start, end) of the given pieces of `data` with a match of `length` bytes in one of their key with a smaller owner."""
+    spans = [(owner[:0], start[:0], start[:0])]
+    for own in _key_portions(key, ends - begins, _PORTION):
+        spans += _matches_of_keys(data, begins[own], ends[own], key[own], owner[own], start[own], length)
+    doc_id, lo, hi = (np.concatenate(x) for x in zip(*spans, strict=True))
+    return doc_id, lo, hi
+
+
+def _matches_of_keys(data, begins, ends, key, owner, start, length):
+    """The spans of `earlier_matches` within one portion, as several groups."""
+    text, *_ = _laid_out(data, begins, ends, length)
+    ends = np.cumsum(ends - begins)
+    begins = np.append(0, ends)[:-1]
+    whole = _has_smaller_owner(SubstringHashes(text).of(begins, ends), owner)
+    spans = [(owner[whole], start[whole], start[whole] + (ends - begins)[whole])]
+
+    left = np.flatnonzero(~whole)
+    _, group, sizes = np.unique(key[left], return_inverse=True, return_counts=True)
+    left = left[sizes[group] > 1]
+    if len(left):
+        spans.append(_matched(text, begins[left], ends[left], owner[left], start[left], length))
+    return spans
+
+
 def _matched(data, begins, ends, owner, start, length):
     """Spans of the given pieces of `data` whose suffixes have an earlier match of `length` bytes.
 

@@ -74,8 +74,8 @@ def _byte_values(lower: bool) -> np.ndarray:
     return values
 
 
-#: Powers are kept for runs of bytes below this size; longer ones, of a single long text, are computed anew.
-_USUAL_BITS = 21
+#: Powers are kept for runs of bytes below these sizes; longer ones, of a single long text, are computed anew.
+_LEAST_BITS, _USUAL_BITS = 20, 21
 
 
 def _powers_of(base: int, size: int) -> np.ndarray:
@@ -98,8 +98,8 @@ class SubstringHashes:
     """Hashes of any substrings of a run of bytes; equal strings have equal hashes wherever they start."""
 
     def __init__(self, data: np.ndarray, lower: bool = False):
-        size = 1 << max(_USUAL_BITS, len(data).bit_length())
-        powers = _powers(size) if size == 1 << _USUAL_BITS else _powers.__wrapped__(size)
+        size = 1 << max(_LEAST_BITS, len(data).bit_length())
+        powers = _powers(size) if size <= 1 << _USUAL_BITS else _powers.__wrapped__(size)
         values = _byte_values(lower)[data]
         self.sides = []
         for up, down in powers:

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import re
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -160,6 +161,22 @@ def test_each_source_meets_its_target(docs):
     assert abs(sum(target for _, _, target in by_target) - 1.2 * sum(row.size for row in rows)) < 1
 
 
+def test_a_large_bucket_of_passages_takes_little_memory():
+    size, n = 100, 60_000
+    once = np.random.default_rng(6).integers(0, 256, size * n // 2, dtype=np.uint8)
+    begins, places = np.arange(n) * size, np.zeros(n, dtype=np.int32)
+    key, owner = np.tile(np.arange(n // 2, dtype=np.int32), 2), np.repeat([1, 2], n // 2)
+    data = np.tile(once, 2)
+    data[size * n // 2 :: size] += 1  # the later copies differ in their first byte
+    SubstringHashes(data[:size])  # computes the powers that every task keeps
+    tracemalloc.start()
+    doc_id, lo, hi = suffix_duplicates.earlier_matches(data, begins, begins + size, key, owner, places, 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(doc_id) == n // 2 and set(doc_id) == {2} and set(lo) == {1} and set(hi) == {size}
+    assert peak < 40 * len(data)
+
+
 def test_word_parts_have_the_ids_of_whole_words():
     definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
     tokenizer, words = Tokenizer.from_str(definition), WordTokenizer(definition)
